@@ -1,0 +1,69 @@
+"""Helpers to compare a Spark result with a DuckDB statement over the same exports."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+from kaiten.schemas import EXPORTS
+
+
+def duckdb_over_exports(source_dir: str):
+    """A DuckDB connection with each export registered as a view under its name."""
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in EXPORTS:
+        path = os.path.join(source_dir, f"{name}.parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return float(f"{v:.9g}")
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if hasattr(v, "item"):
+        return _norm(v.item())
+    return v
+
+
+def rows_of(values) -> list[tuple]:
+    rows = [tuple(_norm(v) for v in r) for r in values]
+    return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+
+
+def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
+    return df.columns, rows_of(tuple(r) for r in df.collect())
+
+
+def duckdb_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
+    rel = con.sql(sql)
+    return list(rel.columns), rows_of(rel.fetchall())
+
+
+def diff(df: DataFrame, con, sql: str, limit: int = 5) -> str | None:
+    """None when both give the same multiset of rows and columns, else a short report."""
+    sc, sr = spark_rows(df)
+    dc, dr = duckdb_rows(con, sql)
+    if sc != dc:
+        return f"columns differ: {sc} vs {dc}"
+    if sr == dr:
+        return None
+    from collections import Counter
+    a, b = Counter(sr), Counter(dr)
+    only_s = list((a - b).elements())[:limit]
+    only_d = list((b - a).elements())[:limit]
+    return f"rows {len(sr)} vs {len(dr)}; only spark: {only_s}; only duckdb: {only_d}"
