@@ -30,7 +30,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return float(v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.datetime):
@@ -40,9 +40,24 @@ def _norm(v):
     return v
 
 
+def _sort_key(r: tuple) -> tuple:
+    out = []
+    for x in r:
+        if isinstance(x, float):
+            x = float(f"{x:.6g}")
+        out.append((x is None, str(type(x)), x if x is not None else 0))
+    return tuple(out)
+
+
 def rows_of(values) -> list[tuple]:
     rows = [tuple(_norm(v) for v in r) for r in values]
-    return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(rows, key=_sort_key)
+
+
+def _same(a, b, rel: float = 1e-9) -> bool:
+    if isinstance(a, float) and isinstance(b, (int, float)) or isinstance(b, float) and isinstance(a, (int, float)):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    return a == b
 
 
 def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
@@ -60,7 +75,8 @@ def diff(df: DataFrame, con, sql: str, limit: int = 5) -> str | None:
     dc, dr = duckdb_rows(con, sql)
     if sc != dc:
         return f"columns differ: {sc} vs {dc}"
-    if sr == dr:
+    if len(sr) == len(dr) and all(len(x) == len(y) and all(_same(a, b) for a, b in zip(x, y))
+                                  for x, y in zip(sr, dr)):
         return None
     from collections import Counter
     a, b = Counter(sr), Counter(dr)
