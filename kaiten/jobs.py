@@ -12,6 +12,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from kaiten.plans import gold as _gold
+from kaiten.plans import inventory as _inv
+from kaiten.plans import purchasing as _pur
+from kaiten.plans import quality as _q
+from kaiten.plans import recipes as _rec
+from kaiten.plans import sales as _sales
+from kaiten.schemas import EXPORTS as _EXPORTS
 from kaiten.plans.warehouse import Warehouse
 
 
@@ -117,3 +126,171 @@ def expiry_cost_metrics_view(spark: SparkSession, source_dir: str, as_of: dt.dat
 
 def stock_level_metrics_view(spark: SparkSession, source_dir: str) -> DataFrame:
     return _wh(spark, source_dir, None).gold("stock_level_metrics_view")
+
+
+# -- reports on the warehouse ---------------------------------------------------
+
+def top_products_per_store_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _sales.top_products_per_store_month(_wh(spark, source_dir, None).sales)
+
+
+def product_margin_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir, None)
+    return _sales.product_margin_ranking(wh.sales, wh.dim_products)
+
+
+def payment_mix_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _sales.payment_mix_by_store(_wh(spark, source_dir, None).sales)
+
+
+def order_source_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _sales.order_source_daily(_wh(spark, source_dir, None).sales)
+
+
+def hourly_sales_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _sales.hourly_sales_profile(_wh(spark, source_dir, None).sales)
+
+
+def basket_stats_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _sales.basket_stats_daily(_wh(spark, source_dir, None).sales)
+
+
+def customization_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _sales.customization_rates(_wh(spark, source_dir, None).sales)
+
+
+def weekday_holiday_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir, None)
+    return _sales.weekday_holiday_revenue(wh.branch_revenue, wh.dim_date)
+
+
+def rolling_7day_store_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _sales.rolling_7day_store_revenue(_wh(spark, source_dir, None).branch_revenue)
+
+
+def revenue_yoy_same_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _sales.revenue_yoy_same_weekday(_wh(spark, source_dir, None).branch_revenue)
+
+
+def revenue_by_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir, None)
+    return _sales.revenue_by_weather(wh.branch_revenue, wh.dim_date)
+
+
+def ses_daily_revenue_smoothing(spark: SparkSession, source_dir: str, alpha: float = 0.3) -> DataFrame:
+    return _sales.ses_daily_revenue_smoothing(_wh(spark, source_dir, None).branch_revenue, alpha)
+
+
+def profit_margin_vs_fixed_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir, None)
+    return _sales.profit_margin_vs_fixed_rate(wh.sales, wh.dim_products, wh.dim_stores)
+
+
+def header_line_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir, None)
+    return _sales.header_line_reconciliation(wh.bronze("pos_transactions"), wh.bronze("pos_transaction_lines"))
+
+
+def orphan_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir, None)
+    return _sales.orphan_sales_lines(wh.bronze("pos_transactions"), wh.bronze("pos_transaction_lines"))
+
+
+def top_ingredients_near_expiry(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    wh = _wh(spark, source_dir, None)
+    near = _gold.near_expiry(wh.dim_date, wh.dim_stores, wh.dim_ingredients, wh.dim_batches)
+    return _inv.top_ingredients_near_expiry(near, wh.dim_ingredients, k)
+
+
+def expiring_value_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir, None)
+    near = _gold.near_expiry(wh.dim_date, wh.dim_stores, wh.dim_ingredients, wh.dim_batches)
+    return _inv.expiring_value_by_week(near, wh.dim_date, wh.dim_stores)
+
+
+def stock_cover_days(spark: SparkSession, source_dir: str,
+                     as_of_date: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
+    wh = _wh(spark, source_dir, None)
+    return _inv.stock_cover_days(wh.stock_levels, wh.fact_inventory_transactions, as_of_date)
+
+
+def reorder_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir, None)
+    return _inv.reorder_suggestions(wh.stock_levels, wh.dim_ingredients)
+
+
+def batch_stock_vs_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir, None)
+    return _inv.batch_stock_vs_ledger(wh.dim_batches, wh.fact_inventory_transactions)
+
+
+def ledger_running_balance_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _inv.ledger_running_balance_check(_wh(spark, source_dir, None).fact_inventory_transactions)
+
+
+def fifo_batch_consumption(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir, None)
+    return _inv.fifo_batch_consumption(wh.dim_batches, wh.fact_inventory_transactions)
+
+
+def waste_rate_vs_target(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir, None)
+    branch_waste = wh.waste_metrics.groupBy("store_id", "store_name", "waste_date").agg(
+        F.coalesce(F.sum("waste_cost"), F.lit(0.0)).alias("tot_cost"))
+    return _inv.waste_rate_vs_target(wh.branch_revenue, branch_waste, wh.dim_stores)
+
+
+def menu_food_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir, None)
+    return _rec.menu_food_cost(wh.dim_recipes, wh.bridge_recipes_ingredients, wh.dim_ingredients, wh.dim_products)
+
+
+def theoretical_ingredient_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir, None)
+    return _rec.theoretical_ingredient_usage(wh.sales, wh.dim_recipes, wh.bridge_recipes_ingredients)
+
+
+def usage_variance(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir, None)
+    th = _rec.theoretical_ingredient_usage(wh.sales, wh.dim_recipes, wh.bridge_recipes_ingredients)
+    return _rec.usage_variance(th, wh.fact_inventory_transactions)
+
+
+def supplier_delivery_performance(spark: SparkSession, source_dir: str,
+                                  as_of: dt.datetime | None = None) -> DataFrame:
+    return _pur.supplier_delivery_performance(_wh(spark, source_dir, as_of).fact_purchase_orders)
+
+
+def purchase_price_variance(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir, None)
+    return _pur.purchase_price_variance(wh.fact_purchase_orders, wh.dim_ingredients)
+
+
+# -- data quality ---------------------------------------------------------------
+
+def null_spelling_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _q.null_spelling_profile(_wh(spark, source_dir, None).raw, _EXPORTS)
+
+
+def json_key_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _q.json_key_profile(_wh(spark, source_dir, None).raw, _EXPORTS)
+
+
+def duplicate_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _q.duplicate_rows_report(_wh(spark, source_dir, None).raw, _EXPORTS)
+
+
+def unknown_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir, None)
+    return _q.unknown_dimension_keys(wh.sales, wh.fact_inventory_transactions, wh.fact_purchase_orders,
+                                     wh.dim_stores, wh.dim_products, wh.dim_ingredients, wh.dim_batches)
+
+
+def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir, None)
+    return _q.late_arrival_profile(wh.bronze("pos_transactions"), wh.bronze("pos_transaction_lines"),
+                                   wh.bronze("inventory_ledger"))
+
+
+def load_reject_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _q.load_reject_quarantine(_wh(spark, source_dir, None).tagged, _EXPORTS)

@@ -106,26 +106,29 @@ def waste_costs_branch_daily_view(metrics: DataFrame) -> DataFrame:
     return _waste_rollup(metrics, ["store_id", "store_name", "waste_date"]).orderBy("waste_date", "store_id")
 
 
-def expiry_metrics(dim_date: DataFrame, dim_stores: DataFrame, dim_ingredients: DataFrame,
-                   dim_batches: DataFrame, as_of: dt.datetime,
-                   date_from: dt.date | None = None, date_to: dt.date | None = None) -> DataFrame:
-    """``expiry_cost_metrics_view`` without its final sort.
-
-    A batch is near expiry on the ``countdown + 1`` days ending on its expiry
-    date. Instead of a range join of every grid day against every batch, each
-    batch is expanded to the days of its own window (clipped to the report's
-    date range), aggregated per day, store and ingredient, and left-joined to
-    the dense grid.
-    """
+def _report_days(dim_date: DataFrame, date_from: dt.date | None, date_to: dt.date | None) -> DataFrame:
     days = dim_date.select("date")
     if date_from is not None:
         days = days.where(F.col("date") >= F.lit(date_from))
     if date_to is not None:
         days = days.where(F.col("date") <= F.lit(date_to))
+    return days
+
+
+def near_expiry(dim_date: DataFrame, dim_stores: DataFrame, dim_ingredients: DataFrame,
+                dim_batches: DataFrame, date_from: dt.date | None = None,
+                date_to: dt.date | None = None) -> DataFrame:
+    """Sparse near-expiry totals: ``snapshot_date, store_id, ingredient_id, _cost, _qty, _n``.
+
+    A batch is near expiry on the ``countdown + 1`` days ending on its expiry
+    date. Instead of a range join of every grid day against every batch, each
+    batch is expanded to the days of its own window (clipped to the report's
+    date range) and aggregated per day, store and ingredient. Only days of the
+    calendar and stores and ingredients of the dimensions are kept.
+    """
+    days = _report_days(dim_date, date_from, date_to)
     span = days.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-    ingredients = dim_ingredients.select("ingredient_id", "ingredient_name", "category",
-                                         "expiry_countdown_days")
-    countdown = bounded(ingredients.select("ingredient_id", "expiry_countdown_days"))
+    countdown = bounded(dim_ingredients.select("ingredient_id", "expiry_countdown_days"))
     b = dim_batches.select("store_id", "ingredient_id", "expiry_date", "quantity_remaining",
                            "cost_per_unit").join(countdown, "ingredient_id")
     c = F.col("expiry_countdown_days")
@@ -137,9 +140,19 @@ def expiry_metrics(dim_date: DataFrame, dim_stores: DataFrame, dim_ingredients:
         F.sum("quantity_remaining").alias("_qty"),
         F.count(F.lit(1)).alias("_n"),
     )
+    return (agg.join(bounded(days.select(F.col("date").alias("snapshot_date"))), "snapshot_date", "left_semi")
+            .join(bounded(dim_stores.select("store_id")), "store_id", "left_semi"))
+
+
+def expiry_metrics(dim_date: DataFrame, dim_stores: DataFrame, dim_ingredients: DataFrame,
+                   dim_batches: DataFrame, as_of: dt.datetime,
+                   date_from: dt.date | None = None, date_to: dt.date | None = None) -> DataFrame:
+    """``expiry_cost_metrics_view`` without its final sort: sparse totals on the dense grid."""
+    days = _report_days(dim_date, date_from, date_to)
+    agg = near_expiry(dim_date, dim_stores, dim_ingredients, dim_batches, date_from, date_to)
     g = grid(days.select(F.col("date").alias("snapshot_date")),
              dim_stores.select("store_id", "store_name"),
-             ingredients.select("ingredient_id", "ingredient_name", "category"))
+             dim_ingredients.select("ingredient_id", "ingredient_name", "category"))
     j = g.join(agg, ["snapshot_date", "store_id", "ingredient_id"], "left")
     return j.select(
         "snapshot_date", "store_id", "store_name", "ingredient_id", "ingredient_name", "category",
