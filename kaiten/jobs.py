@@ -9,19 +9,27 @@ exported calendar, so reruns give identical results.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
+from kaiten.plans import baskets as _bk
 from kaiten.plans import gold as _gold
+from kaiten.plans import incremental as _inc
 from kaiten.plans import inventory as _inv
+from kaiten.plans import pipeline as _pipe
 from kaiten.plans import purchasing as _pur
 from kaiten.plans import quality as _q
 from kaiten.plans import recipes as _rec
 from kaiten.plans import sales as _sales
+from kaiten.plans import sketches as _sk
 from kaiten.schemas import EXPORTS as _EXPORTS
 from kaiten.plans.warehouse import Warehouse
+from kaiten.session import run_folder
+from kaiten.sources import csv_landing as _csv
+from kaiten.sources.exports import landing_manifest as _manifest
 
 
 def _wh(spark: SparkSession, source_dir: str, as_of: dt.datetime | None) -> Warehouse:
@@ -294,3 +302,119 @@ def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_reject_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return _q.load_reject_quarantine(_wh(spark, source_dir, None).tagged, _EXPORTS)
+
+
+# -- sketches, samples and baskets ----------------------------------------------
+
+def approx_distinct_products_per_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _sk.approx_distinct_products_per_store(_wh(spark, source_dir, None).sales)
+
+
+def approx_ticket_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _sk.approx_ticket_quantiles(_wh(spark, source_dir, None).sales)
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _sk.approx_top_products(_wh(spark, source_dir, None).sales)
+
+
+def sample_sales_lines(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    return _sk.sample_sales_lines(_wh(spark, source_dir, None).sales, fraction, seed)
+
+
+def frequent_product_pairs(spark: SparkSession, source_dir: str, min_support: float = 0.002) -> DataFrame:
+    return _bk.frequent_product_pairs(_wh(spark, source_dir, None).sales, min_support)
+
+
+def product_pair_recommendations(spark: SparkSession, source_dir: str, min_support: float = 0.002) -> DataFrame:
+    return _bk.product_pair_recommendations(_bk.frequent_product_pairs(_wh(spark, source_dir, None).sales,
+                                                                        min_support))
+
+
+# -- loads, refreshes and incremental maintenance ---------------------------------
+
+def bronze_load_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the exports into bronze tables under the storage folder; report counts per table."""
+    return _pipe.load_bronze(spark, source_dir, run_folder(spark, "bronze_load_exports"))
+
+
+def landing_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _manifest(spark, source_dir)
+
+
+def csv_landing_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land each export as CSV files, load them back by position and report counts per table."""
+    folder = run_folder(spark, "csv_landing_load")
+    wh = _wh(spark, source_dir, None)
+    frames = []
+    for t in _EXPORTS:
+        landed = _csv.csv_path(os.path.join(folder, "landing"), t)
+        _csv.write_csv_export(wh.raw(t), landed)
+        tagged = _csv.load_csv_export(spark, landed, t)
+        _pipe.write_tagged(tagged, folder, t)
+    return _pipe.bronze_counts(spark, folder).select("table_name", "rows_loaded", "rows_rejected")
+
+
+def bronze_ledger_two_part_append(spark: SparkSession, source_dir: str,
+                                  split: dt.date = dt.date(2024, 7, 1)) -> DataFrame:
+    """Load the ledger delivered as two files (before / from ``split``) into one bronze table."""
+    raw = _wh(spark, source_dir, None).raw("inventory_ledger")
+    d = F.col("transaction_date")
+    parts = [raw.where(d < F.lit(split)), raw.where(~(d < F.lit(split)) | d.isNull())]
+    return _pipe.ledger_two_part_append(spark, parts, run_folder(spark, "bronze_ledger_two_part_append"))
+
+
+def warehouse_full_refresh(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Rebuild bronze, silver and gold under the storage folder; one row per dataset written."""
+    return _pipe.full_refresh(spark, source_dir, run_folder(spark, "warehouse"), as_of)
+
+
+def refresh_rerun_after_stop(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None,
+                             stop_after: int = 17) -> DataFrame:
+    """A refresh stopped after ``stop_after`` datasets, then rerun with the same ``as_of``."""
+    as_of = as_of or _wh(spark, source_dir, None).as_of
+    return _pipe.rerun_after_stop(spark, source_dir, run_folder(spark, "warehouse"), as_of, stop_after)
+
+
+def store_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _inc.store_history_scd2(_wh(spark, source_dir, None).bronze("stores"))
+
+
+def dim_upsert_merge(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    wh = _wh(spark, source_dir, as_of)
+    return _inc.dim_upsert_merge(spark, wh.bronze("products"), run_folder(spark, "dim_products"), wh.as_of)
+
+
+def _created_span(*frames: DataFrame) -> tuple[dt.date, dt.date]:
+    spans = [f.agg(F.min(F.to_date("created_at")), F.max(F.to_date("created_at"))).first() for f in frames]
+    return min(s[0] for s in spans if s[0]), max(s[1] for s in spans if s[1])
+
+
+def sales_incremental_append(spark: SparkSession, source_dir: str, months_per_run: int = 3) -> DataFrame:
+    """Append the sales fact run by run of arrival days (quarterly runs by default)."""
+    wh = _wh(spark, source_dir, None)
+    h, l = wh.bronze("pos_transactions"), wh.bronze("pos_transaction_lines")
+    first, last = _created_span(h, l)
+    ends = _inc.month_ends(first, last, months_per_run)
+    return _inc.sales_incremental_append(spark, h, l, run_folder(spark, "sales_fact"), ends)
+
+
+def ledger_incremental_merge(spark: SparkSession, source_dir: str, months_per_run: int = 3) -> DataFrame:
+    """Merge the ledger delivery by delivery into a stored movement table."""
+    ledger = _wh(spark, source_dir, None).bronze("inventory_ledger")
+    first, last = _created_span(ledger)
+    ends = _inc.month_ends(first, last, months_per_run)
+    return _inc.ledger_incremental_merge(spark, ledger, run_folder(spark, "ledger"), ends)
+
+
+def revenue_view_incremental_refresh(spark: SparkSession, source_dir: str,
+                                     split: dt.datetime = dt.datetime(2025, 7, 1)) -> DataFrame:
+    """Store the branch revenue report from sales created before ``split``, then refresh it."""
+    wh = _wh(spark, source_dir, None)
+    h, l = wh.bronze("pos_transactions"), wh.bronze("pos_transaction_lines")
+    early = F.col("created_at") < F.lit(split)
+    path = run_folder(spark, "branch_revenue")
+    args = (wh.dim_date, wh.dim_stores, h.where(early), l.where(early),
+            h.where(~early | early.isNull()), l.where(~early | early.isNull()))
+    _inc.refresh_branch_revenue(spark, path, *args)
+    return _inc.refresh_branch_revenue(spark, path, *args)

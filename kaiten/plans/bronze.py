@@ -25,8 +25,12 @@ from kaiten.schemas import DEFAULT_NULL_TOKENS, DIGIT_LIMITS, JSON_COLUMNS, TEXT
 REASON = "_reject_reason"
 
 
-def tag_rows(raw: DataFrame, table: str, tokens: tuple[str, ...] = DEFAULT_NULL_TOKENS) -> DataFrame:
-    """The export with load rules applied and a ``_reject_reason`` column (NULL = loads)."""
+def tag_rows(raw: DataFrame, table: str, tokens: tuple[str, ...] = DEFAULT_NULL_TOKENS,
+             prior_reason: Column | None = None) -> DataFrame:
+    """The export with load rules applied and a ``_reject_reason`` column (NULL = loads).
+
+    ``prior_reason`` is a reason found earlier (e.g. by a file reader); it wins.
+    """
     schema = schema_of(table)
     json_cols = set(JSON_COLUMNS.get(table, ()))
     text_limits = TEXT_LIMITS.get(table, {})
@@ -46,6 +50,8 @@ def tag_rows(raw: DataFrame, table: str, tokens: tuple[str, ...] = DEFAULT_NULL_
         elif f.name in digit_limits:
             checks.append(F.when(F.abs(c) >= 10 ** digit_limits[f.name], F.lit(f"too_long:{f.name}")))
         cols.append(c.alias(f.name))
+    if prior_reason is not None:
+        checks.insert(0, prior_reason)
     reason = F.coalesce(*checks) if len(checks) > 1 else (checks[0] if checks else F.lit(None))
     return raw.select(*cols, reason.cast("string").alias(REASON))
 

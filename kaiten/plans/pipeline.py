@@ -32,13 +32,16 @@ class RefreshStopped(RuntimeError):
     """Raised when a refresh is told to stop after a number of datasets (for restart drills)."""
 
 
-def write_bronze(spark: SparkSession, source_dir: str, target_dir: str, table: str,
-                 raw: DataFrame | None = None) -> None:
-    """Load one export into ``bronze/<table>`` in a single pass, rejects in their own partition."""
-    raw = raw if raw is not None else Warehouse(spark, source_dir).raw(table)
-    tagged = B.tag_rows(raw, table).withColumn(
+def write_tagged(tagged: DataFrame, target_dir: str, table: str) -> None:
+    """Write tagged rows to ``bronze/<table>`` in one pass, rejects in their own partition."""
+    out = tagged.withColumn(
         STATUS, F.when(F.col(B.REASON).isNull(), F.lit("loaded")).otherwise(F.lit("rejected")))
-    write_table(tagged, os.path.join(target_dir, "bronze", table), [STATUS])
+    write_table(out, os.path.join(target_dir, "bronze", table), [STATUS])
+
+
+def write_bronze(spark: SparkSession, source_dir: str, target_dir: str, table: str) -> None:
+    """Load one export into ``bronze/<table>``."""
+    write_tagged(B.tag_rows(Warehouse(spark, source_dir).raw(table), table), target_dir, table)
 
 
 def read_bronze(spark: SparkSession, target_dir: str, table: str) -> DataFrame:

@@ -122,23 +122,17 @@ def fact_inventory_transactions(ledger: DataFrame, as_of: dt.datetime) -> DataFr
     ), as_of)
 
 
-def sales_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Sale lines joined to their headers, without audit columns.
+HEADER_COLUMNS = ("transaction_id", "store_id", "staff_id", "transaction_datetime", "total_amount",
+                  "tax_amount", "order_source", "payment_info")
+LINE_COLUMNS = ("transaction_id", "product_id", "quantity", "unit_price", "line_total",
+                "preparation_notes", "customization")
 
-    An inner equi-join on a non-NULL ``transaction_id``: repeated headers or
-    lines multiply, orphans on either side vanish. Tax is spread over lines
-    by their share of the header total.
-    """
-    t = headers.where(F.col("transaction_id").isNotNull()).select(
-        "transaction_id", "store_id", "staff_id", "transaction_datetime", "total_amount",
-        "tax_amount", "order_source", "payment_info")
-    l = lines.where(F.col("transaction_id").isNotNull()).select(
-        "transaction_id", "product_id", "quantity", "unit_price", "line_total",
-        "preparation_notes", "customization")
-    j = t.join(l, "transaction_id", "inner")
+
+def project_sales(joined: DataFrame, *keep: str) -> DataFrame:
+    """The sales fact's columns from joined header and line columns (plus ``keep``)."""
     line_tax = F.col("tax_amount") * safe_div(F.col("line_total"), F.col("total_amount"))
     cust, pay = F.col("customization"), F.col("payment_info")
-    return j.select(
+    return joined.select(
         "transaction_id", "store_id", "staff_id", "product_id", "transaction_datetime",
         "quantity", "unit_price", "line_total",
         line_tax.alias("line_tax"),
@@ -150,9 +144,22 @@ def sales_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
         json_text(pay, "$.method").alias("payment_method"),
         json_text(pay, "$.card_type").alias("payment_card_type"),
         json_text(pay, "$.mobile_pay_provider").alias("payment_mobile_provider"),
+        *keep,
     )
 
 
+def sales_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Sale lines joined to their headers, without audit columns.
+
+    An inner equi-join on a non-NULL ``transaction_id``: repeated headers or
+    lines multiply, orphans on either side vanish. Tax is spread over lines
+    by their share of the header total.
+    """
+    t = headers.where(F.col("transaction_id").isNotNull()).select(*HEADER_COLUMNS)
+    l = lines.where(F.col("transaction_id").isNotNull()).select(*LINE_COLUMNS)
+    return project_sales(t.join(l, "transaction_id", "inner"))
+
+
 def fact_sales_transactions(headers: DataFrame, lines: DataFrame, as_of: dt.datetime) -> DataFrame:
     """One row per matched sale line, with allocated tax and JSON fields."""
     return _with_audit(sales_lines(headers, lines), as_of)

@@ -48,7 +48,7 @@ class Warehouse:
 
     @cached_property
     def as_of(self) -> dt.datetime:
-        return resolve_as_of(self.spark, self.bronze("calendar"), self._as_of)
+        return resolve_as_of(self.spark, self.raw("calendar"), self._as_of)
 
     # -- silver ---------------------------------------------------------------
     @cached_property
