@@ -19,6 +19,7 @@ from kaiten.plans import baskets as _bk
 from kaiten.plans import gold as _gold
 from kaiten.plans import incremental as _inc
 from kaiten.plans import inventory as _inv
+from kaiten.plans import models as _models
 from kaiten.plans import pipeline as _pipe
 from kaiten.plans import purchasing as _pur
 from kaiten.plans import quality as _q
@@ -30,6 +31,7 @@ from kaiten.plans.warehouse import Warehouse
 from kaiten.session import run_folder
 from kaiten.sources import csv_landing as _csv
 from kaiten.sources.exports import landing_manifest as _manifest
+from kaiten.streaming import jobs as _stream
 
 
 def _wh(spark: SparkSession, source_dir: str, as_of: dt.datetime | None) -> Warehouse:
@@ -418,3 +420,56 @@ def revenue_view_incremental_refresh(spark: SparkSession, source_dir: str,
             h.where(~early | early.isNull()), l.where(~early | early.isNull()))
     _inc.refresh_branch_revenue(spark, path, *args)
     return _inc.refresh_branch_revenue(spark, path, *args)
+
+
+# -- streaming --------------------------------------------------------------------
+
+def _streams(spark: SparkSession, source_dir: str, name: str, tables: tuple[str, ...]):
+    wh = _wh(spark, source_dir, None)
+    root = run_folder(spark, name)
+    first, last = _created_span(*[wh.raw(t) for t in tables])
+    ends = _inc.month_ends(first, last, 12)
+    return root, [_stream.land(spark, wh.raw(t), root, t, ends) for t in tables]
+
+
+def stream_store_day_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    root, (h, l) = _streams(spark, source_dir, "stream_store_day_revenue",
+                            ("pos_transactions", "pos_transaction_lines"))
+    return _stream.store_day_revenue(h, l, root)
+
+
+def stream_late_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    root, (h, l) = _streams(spark, source_dir, "stream_late_lines", ("pos_transactions", "pos_transaction_lines"))
+    return _stream.late_lines(h, l, root)
+
+
+def stream_waste_alerts(spark: SparkSession, source_dir: str, threshold: float = 100.0) -> DataFrame:
+    root, (m,) = _streams(spark, source_dir, "stream_waste_alerts", ("inventory_ledger",))
+    return _stream.waste_alerts(m, root, threshold)
+
+
+def stream_stock_on_hand(spark: SparkSession, source_dir: str) -> DataFrame:
+    root, (m,) = _streams(spark, source_dir, "stream_stock_on_hand", ("inventory_ledger",))
+    return _stream.stock_on_hand(m, root)
+
+
+def stream_sales_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    root, (h,) = _streams(spark, source_dir, "stream_sales_dedup", ("pos_transactions",))
+    return _stream.sales_dedup(h, root)
+
+
+# -- models -------------------------------------------------------------------------
+
+def demand_forecast_product_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _models.demand_forecast_product_store(spark, _wh(spark, source_dir, None).sales,
+                                                 run_folder(spark, "demand_model"))
+
+
+def store_sales_clustering(spark: SparkSession, source_dir: str, k: int = 4) -> DataFrame:
+    return _models.store_sales_clustering(_wh(spark, source_dir, None).sales, k)
+
+
+def waste_risk_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir, None)
+    feats = _models.batch_features(wh.dim_batches, wh.dim_ingredients, wh.dim_stores, wh.fact_inventory_transactions)
+    return _models.waste_risk_classifier(feats, run_folder(spark, "waste_risk_model"))

@@ -26,10 +26,11 @@ REASON = "_reject_reason"
 
 
 def tag_rows(raw: DataFrame, table: str, tokens: tuple[str, ...] = DEFAULT_NULL_TOKENS,
-             prior_reason: Column | None = None) -> DataFrame:
+             prior_reason: Column | None = None, parse_json: bool = True) -> DataFrame:
     """The export with load rules applied and a ``_reject_reason`` column (NULL = loads).
 
     ``prior_reason`` is a reason found earlier (e.g. by a file reader); it wins.
+    With ``parse_json=False`` JSON columns are validated but kept as text.
     """
     schema = schema_of(table)
     json_cols = set(JSON_COLUMNS.get(table, ()))
@@ -44,7 +45,7 @@ def tag_rows(raw: DataFrame, table: str, tokens: tuple[str, ...] = DEFAULT_NULL_
         if f.name in json_cols:
             parsed = F.try_parse_json(c)
             checks.append(F.when(c.isNotNull() & parsed.isNull(), F.lit(f"invalid_json:{f.name}")))
-            c = parsed
+            c = parsed if parse_json else c
         elif f.name in text_limits:
             checks.append(F.when(F.length(c) > text_limits[f.name], F.lit(f"too_long:{f.name}")))
         elif f.name in digit_limits:
