@@ -2,9 +2,10 @@
 
 Files use optional double quotes (a quote inside a quoted field is doubled),
 an empty field for NULL and no escape character outside quotes. The loader
-reads every field as text, so that it can tell a missing field (too few
-fields) from an empty one and catch values that do not convert to their
-declared type; such rows are rejected with a reason, never dropped silently.
+reads every field as text with Spark's corrupt-record column, which marks
+rows with too few or too many fields, and then converts each field to its
+declared type; rows that fail either way are rejected with a reason, never
+dropped silently.
 """
 
 from __future__ import annotations
@@ -18,9 +19,7 @@ from pyspark.sql import types as T
 from kaiten.plans import bronze as B
 from kaiten.schemas import schema_of
 
-# A token no export contains: Spark returns NULL only for fields that are missing.
-_MISSING = "\u0000missing\u0000"
-EXTRA = "_extra_field"
+CORRUPT = "_corrupt_record"
 
 _WRITE_OPTIONS = {
     "header": "true", "sep": ",", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
@@ -35,13 +34,14 @@ def write_csv_export(df: DataFrame, path: str) -> None:
 
 
 def read_csv_fields(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Every field of the files as text, by position, plus a column that catches extra fields."""
+    """Every field of the files as text, by position, plus the corrupt-record column."""
     fields = [T.StructField(f.name, T.StringType(), True) for f in schema_of(table).fields]
-    fields.append(T.StructField(EXTRA, T.StringType(), True))
+    fields.append(T.StructField(CORRUPT, T.StringType(), True))
     return (spark.read.schema(T.StructType(fields))
             .options(header="true", sep=",", quote='"', escape='"', multiLine="true", mode="PERMISSIVE",
-                     nullValue=_MISSING, emptyValue="", ignoreLeadingWhiteSpace="false",
-                     ignoreTrailingWhiteSpace="false", enforceSchema="true", encoding="UTF-8")
+                     columnNameOfCorruptRecord=CORRUPT, nullValue="", emptyValue="",
+                     ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", enforceSchema="true",
+                     encoding="UTF-8")
             .csv(path))
 
 
@@ -57,16 +57,14 @@ def _convert(text: Column, dtype: T.DataType) -> Column:
 def typed_rows(fields: DataFrame, table: str) -> DataFrame:
     """Typed columns plus ``_csv_reason`` for rows with a wrong field count or an unconvertible value."""
     schema = schema_of(table)
-    cols, checks = [], [F.when(F.col(EXTRA).isNotNull(), F.lit("too_many_fields"))]
+    cols, checks = [], [F.when(F.col(CORRUPT).isNotNull(), F.lit("wrong_field_count"))]
     for f in schema.fields:
-        raw = F.col(f.name)
-        checks.append(F.when(raw.isNull(), F.lit("too_few_fields")))
-        text = F.when(raw != "", raw)
+        text = F.when(F.col(f.name) != "", F.col(f.name))
         value = _convert(text, f.dataType)
         if not isinstance(f.dataType, T.StringType):
             checks.append(F.when(text.isNotNull() & value.isNull(), F.lit(f"bad_value:{f.name}")))
-        # An empty field is an empty string; the bronze null rule turns it into NULL.
-        cols.append((F.coalesce(raw, F.lit("")) if isinstance(f.dataType, T.StringType) else value).alias(f.name))
+        # Empty and quoted-empty fields read as NULL or ''; the bronze null rule makes both NULL.
+        cols.append((F.col(f.name) if isinstance(f.dataType, T.StringType) else value).alias(f.name))
     return fields.select(*cols, F.coalesce(*checks).alias("_csv_reason"))
 
 

@@ -1,0 +1,47 @@
+"""Each warehouse dataset equals its plain DuckDB statement over the same exports."""
+
+import datetime as dt
+
+import pytest
+
+from kaiten import jobs
+from kaiten.plans import duckdb_sql as Q
+from kaiten.testing import diff, duckdb_over_exports
+
+CASES = [
+    ("dim_stores", Q.DIM_STORES_SQL), ("dim_products", Q.DIM_PRODUCTS_SQL),
+    ("dim_ingredients", Q.DIM_INGREDIENTS_SQL), ("dim_batches", Q.DIM_BATCHES_SQL),
+    ("dim_recipes", Q.DIM_RECIPES_SQL), ("dim_date", Q.DIM_DATE_SQL),
+    ("normalize_phones", Q.NORMALIZE_PHONES_SQL), ("fact_sales_transactions", Q.FACT_SALES_SQL),
+    ("fact_purchase_orders", Q.FACT_PURCHASES_SQL), ("fact_inventory_transactions", Q.FACT_LEDGER_SQL),
+    ("bridge_recipes_ingredients", Q.BRIDGE_SQL), ("brcs_rev_prf_view", Q.BRCS_REV_PRF_VIEW_SQL),
+    ("tot_rev_prf_view", Q.TOT_REV_PRF_VIEW_SQL), ("waste_cost_metrics_view", Q.WASTE_COST_METRICS_VIEW_SQL),
+    ("waste_costs_daily_view", Q.WASTE_COSTS_DAILY_VIEW_SQL),
+    ("waste_costs_ingredient_daily_view", Q.WASTE_COSTS_INGREDIENT_DAILY_VIEW_SQL),
+    ("waste_costs_category_daily_view", Q.WASTE_COSTS_CATEGORY_DAILY_VIEW_SQL),
+    ("waste_costs_branch_daily_view", Q.WASTE_COSTS_BRANCH_DAILY_VIEW_SQL),
+    ("stock_level_metrics_view", Q.STOCK_LEVEL_METRICS_VIEW_SQL),
+]
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def source(request, data_root):
+    import os
+    return os.path.join(data_root, request.param)
+
+
+@pytest.fixture(scope="module")
+def con(source):
+    return duckdb_over_exports(source)
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_dataset_matches_sql(spark, source, con, name, sql):
+    assert diff(getattr(jobs, name)(spark, source), con, sql) is None
+
+
+def test_expiry_grid_matches_range_join(spark, source, con):
+    lo, hi = dt.date(2024, 3, 1), dt.date(2024, 3, 14)
+    df = jobs.expiry_cost_metrics_view(spark, source, date_from=lo, date_to=hi)
+    sql = f"SELECT * FROM ({Q.EXPIRY_COST_METRICS_VIEW_SQL}) WHERE snapshot_date BETWEEN DATE '{lo}' AND DATE '{hi}'"
+    assert diff(df, con, sql) is None
