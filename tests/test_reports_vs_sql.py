@@ -21,6 +21,8 @@ CASES = [
     ("waste_costs_category_daily_view", Q.WASTE_COSTS_CATEGORY_DAILY_VIEW_SQL),
     ("waste_costs_branch_daily_view", Q.WASTE_COSTS_BRANCH_DAILY_VIEW_SQL),
     ("stock_level_metrics_view", Q.STOCK_LEVEL_METRICS_VIEW_SQL),
+    ("order_source_daily", Q.ORDER_SOURCE_DAILY_SQL), ("basket_stats_daily", Q.BASKET_STATS_DAILY_SQL),
+    ("orphan_sales_lines", Q.ORPHAN_SALES_LINES_SQL),
 ]
 
 
