@@ -30,8 +30,8 @@ PHRASES = {
 NOTICES = {
     "licensed under the apache license version 2 0": "apache-2.0",
     "released under the mit license": "mit",
-    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "permission is hereby granted free of charge": "mit",
+    "redistribution and use in source and binary forms": "bsd",
     "licensed under the gnu general public license": "gpl",
     "licensed under the gnu lesser general public license": "lgpl",
     "subject to the terms of the mozilla public license": "mpl",
@@ -43,6 +43,8 @@ NOTICES = {
 }
 #: One edit is allowed for this many letters of a notice.
 LETTERS_PER_EDIT = 12
+#: Shorter words are too common to serve as seeds; a notice allows fewer edits than it has seeds.
+SEED_LETTERS = 5
 
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if LETTERS_DIGITS[c] else 32 for c in range(256))
 FOUND = ("n_words long, n_base long, first_word long, last_word long, base_labels array<string>, labels array<string>, "
@@ -54,8 +56,9 @@ class Notice:
 
     def __init__(self, words: str, label: str):
         self.label, self.letters = label, len(words)
-        self.edits = min(len(words) // LETTERS_PER_EDIT, len(words.split()) - 1)
-        self.seeds = sorted(words.split(), key=len, reverse=True)[:self.edits + 1]
+        seeds = sorted((w for w in words.split() if len(w) >= SEED_LETTERS), key=len, reverse=True)
+        self.edits = min(len(words) // LETTERS_PER_EDIT, len(seeds) - 1)
+        self.seeds = seeds[:self.edits + 1]
         self.pattern = regex.compile(f"(?b)(?:{words.replace(' ', ' +')}){{e<={self.edits}}}".encode())
 
     def search(self, text: bytes, places: list[int]) -> Iterator[tuple[int, int, int]]:

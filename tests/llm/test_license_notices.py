@@ -25,7 +25,7 @@ def test_phrases_match_brute_force(spark, odd_texts, prose):
 def test_notices_with_edits(spark, prose):
     texts = {
         "apache-2.0": "Licenced under the Apache License, Version 2.0.",
-        "mit": "Permission is herby granted, free of charge, to any persn obtaining a copy",
+        "mit": "Permission is herby granted, free of charg",
         "public-domain": "dedicated to the\npublic  domian",
         "": "The license under which the public may use version 2 is not named.",
     }
