@@ -69,7 +69,8 @@ def parse_record(data: bytes) -> dict:
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     answer, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
     size = int(re.search(rb"Content-Length: (\d+)", answer)[1])
-    number = lambda key: int(re.search(r"urn:page:(-?\d*)", fields.get(key, "urn:page:"))[1] or 0) if re.search(r"\d", fields.get(key, "")) else None
+    named = lambda key: re.search(r"urn:page:(-?\d+)", fields.get(key, ""))
+    number = lambda key: int(named(key)[1]) if named(key) else None
     digest, revisit = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"] == "revisit"
     if not revisit and (len(payload) != size or hashlib.sha1(payload).hexdigest() != digest):
         raise ValueError(f"payload of {fields['WARC-Record-ID']} doesn't match its digest")
