@@ -6,11 +6,11 @@ The smallest rank under each shift is one coordinate of the signature, so two
 permutations yield all of them. Documents that agree on a band of coordinates
 become candidates, and exact Jaccard similarity decides.
 
-A bucket of candidates is never expanded into all its pairs. Its members are
-compared with one pivot; most of them are then linked, directly or through the
-pivots of other bands. Only members that are still apart are compared with each
-other, and only where the distances to the pivot allow a link: Jaccard distance
-is a metric, so two sets cannot be closer than the difference of theirs.
+A bucket of candidates is not expanded into all its pairs. First its members are
+compared with one pivot, then those still apart with a few more, drawn at random.
+That joins nearly all of a large group by a few comparisons for each member. Only
+members that stand apart from their bucket's main group even then are compared
+with every other member that could be near enough.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 #: A pair at 80 % similarity misses all 30 bands of 5 with a chance of 7 in a million.
 BANDS, ROWS = 30, 5
+#: How many members of a bucket all others are compared with, round by round.
+PIVOTS = (1, 8)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -117,6 +119,29 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b", "shared", (F.col("both") - F.col("shared")).alias("total")))
 
 
+def _links_to_groups(placed: DataFrame, sets: DataFrame, similarity_percent: int) -> DataFrame:
+    """Links of the members that stand apart from their bucket's main group.
+
+    Each is held against all members of the other groups in its buckets. The sets
+    are compared inside the join, which yields the links alone, not the pairs.
+    """
+    groups = placed.groupBy("band", "value", "group").agg(F.count("*").alias("n"))
+    main = groups.groupBy("band", "value").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups"))
+    main = main.where("groups > 1")
+    others = groups.join(main, ["band", "value"]).select("band", "value", F.col("group").alias("other"), "main")
+    asked = (placed.join(others, ["band", "value"])
+             .where((F.col("group") != F.col("main")) & ((F.col("other") == F.col("main")) | (F.col("group") < F.col("other"))))
+             .select("class", "other").distinct())
+    x = asked.join(sets.select("class", "shingles"), "class").alias("x")
+    y = sets.alias("y")
+    shared = F.size(F.array_intersect("x.shingles", "y.shingles"))
+    smaller, both = F.least(F.size("x.shingles"), F.size("y.shingles")), F.size("x.shingles") + F.size("y.shingles")
+    # shared / (both - shared) >= similarity, without a division; the sizes alone rule out some pairs.
+    enough = lambda n: n * (100 + similarity_percent) >= both * similarity_percent
+    return (x.join(y, (F.col("x.other") == F.col("y.group")) & enough(smaller) & enough(shared))
+            .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", shingle_words: int = SHINGLE_WORDS,
                     similarity_percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """The group of near-duplicates that each document belongs to.
@@ -142,13 +167,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", shingle_words: i
                      .withColumn("class", F.monotonically_increasing_id()), "classes")
 
     rows = classes.select(F.posexplode("bands").alias("band", "value"), "class", "size")
-    order = F.struct(F.xxhash64("class", "band").alias("rank"), F.col("class").alias("class"))
-    pivots = (rows.groupBy("band", "value").agg(F.min(order).alias("pivot"), F.count("*").alias("members"))
-              .where("members > 1").select("band", "value", F.col("pivot.class").alias("a")))
-    members = stored(rows.join(pivots, ["band", "value"]).where("class <> a")
-                     .select("band", "value", "a", F.col("class").alias("b"), "size"), "buckets")
+    shared = rows.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1").select("band", "value")
+    members = stored(rows.join(shared, ["band", "value"]), "buckets")
 
-    wanted = members.select(F.col("a").alias("class")).union(members.select("b")).distinct()
+    wanted = members.select("class").distinct()
     wanted = stored(wanted.join(classes.select("class", *keys, F.col("first_id").alias("id")), "class"), "candidates")
     texts = source.join(wanted.select(F.col("id").alias("wanted_id")).distinct(), F.col("id").eqNullSafe(F.col("wanted_id")),
                         "left_semi").select("text")
@@ -156,28 +178,24 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", shingle_words: i
                   .join(wanted.select("class", *keys), keys).dropDuplicates(["class"]).select("class", "shingles"), "sets")
 
     near = F.col("shared") * 100 >= F.col("total") * similarity_percent
-    stars = stored(_confirmed(members.select("a", "b").distinct(), sets), "stars")
-    links = stars.where(near).select("a", "b")
-    groups = stored(components(links), "components")
-
-    # Members apart from their pivot, against all members of the bucket that could be near them.
-    group_of = lambda c: groups.select(F.col("node").alias(c), F.col("component").alias(f"group_{c}"))
-    placed = (members.join(stars.select("a", "b", (1 - F.col("shared") / F.col("total")).alias("away")), ["a", "b"])
-              .join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
-              .select("band", "value", "b", "size", "away", F.coalesce("group_a", "a").alias("pivot_group"),
-                      F.coalesce("group_b", "b").alias("own_group")))
-    placed = stored(placed, "placed")
-    x, y = placed.where("own_group <> pivot_group").alias("x"), placed.alias("y")
-    reach = 1 - similarity_percent / 100 + 1e-9
-    open_pairs = (x.join(y, ["band", "value"])
-                  .where(F.col("x.own_group") != F.col("y.own_group"))
-                  .where((F.col("y.own_group") == F.col("y.pivot_group")) | (F.col("x.b") < F.col("y.b")))
-                  .where(F.abs(F.col("x.away") - F.col("y.away")) <= reach)
-                  .where(F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * similarity_percent)
-                  .select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).distinct())
-    late = _confirmed(open_pairs, sets).where(near).select("a", "b")
-    groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(late))
-
+    alike = F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * similarity_percent
+    pair = [F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")]
+    apart = F.col("x.group") != F.col("y.group")
+    placed = members.withColumn("group", F.col("class"))
+    links = None
+    for pivots in PIVOTS:
+        drawn = F.struct(F.xxhash64("class", "band", F.lit(pivots)).alias("rank"), "class", "size", "group")
+        y = (placed.groupBy("band", "value", F.pmod(F.xxhash64("class"), F.lit(pivots)).alias("part"))
+             .agg(F.min(drawn).alias("pivot")).select("band", "value", "pivot.*").alias("y"))
+        pairs = placed.alias("x").join(y, ["band", "value"]).where(apart & alike).select(*pair).distinct()
+        found = stored(_confirmed(pairs, sets).where(near).select("a", "b"), "links")
+        groups = stored(components(found if links is None else links.union(found)), "groups")
+        links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        placed = members.join(groups, F.col("class") == F.col("node"), "left").select(
+            "band", "value", "class", "size", F.coalesce("component", "class").alias("group"))
+
+    late = _links_to_groups(placed, sets.join(placed.select("class", "group").distinct(), "class"), similarity_percent)
+    groups = components(links.union(stored(late, "links")))
     named = classes.join(groups, F.col("class") == F.col("node"), "left").select(
         *keys, "first_id", F.coalesce("component", "class").alias("component"))
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
