@@ -26,8 +26,8 @@ from kaiten.llm.stored import table
 from kaiten.llm.words import slices
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
-#: Words whose ids a task remembers; it starts anew when they are this many.
-REMEMBERED = 200_000
+#: A task remembers the ids of this many words and of as many that it met before them.
+REMEMBERED = 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -81,16 +81,20 @@ def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class _Memory(dict):
-    """Packed ids by word, filled on demand."""
+    """Packed ids by word, filled on demand; words in use outlast the others when it fills up."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
-        self.ranks = ranks
+        self.ranks, self.older = ranks, {}
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        ids = self[word] = np.array(encode_word(word.encode(), self.ranks), "<u4").tobytes()
+        ids = self.older.get(word)
+        if ids is None:
+            ids = np.array(encode_word(word.encode(), self.ranks), "<u4").tobytes()
+        self[word] = ids
         return ids
 
 
