@@ -31,7 +31,7 @@ SIMILARITY_PERCENT = 80
 #: A pair at 80 % similarity misses all 30 bands of 5 with a chance of 7 in a million.
 BANDS, ROWS = 30, 5
 #: How many members of a bucket all others are compared with, round by round.
-PIVOTS = (1, 8)
+PIVOTS = (1, 4)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
