@@ -23,7 +23,7 @@ def round_half_away(x: Column, scale: int = 0) -> Column:
 
 def to_whole(x: Column) -> Column:
     """A number rounded half away from zero to a whole ``bigint``."""
-    return F.round(x, 0).cast("bigint")
+    return F.round(x, 0).try_cast("bigint")
 
 
 def json_text(v: Column, path: str) -> Column:
@@ -61,10 +61,11 @@ def month_start(c: Column) -> Column:
 def audit_columns(as_of: dt.datetime) -> dict[str, Column]:
     """``processed_at`` (the as-of instant) and ``dw_date`` (its date)."""
     return {
-        "processed_at": F.lit(as_of).cast("timestamp_ntz"),
+        "processed_at": processed_at(as_of),
         "dw_date": F.lit(as_of.date()),
     }
 
 
 def processed_at(as_of: dt.datetime) -> Column:
-    return F.lit(as_of).cast("timestamp_ntz")
+    """The as-of instant as wall-clock time, whatever the session's time zone."""
+    return F.lit(as_of.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")

@@ -1,32 +1,18 @@
-"""Join helpers with an explicit size check before any broadcast."""
+"""Join helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Dimensions of the chain (stores, ingredients, products, days) hold hundreds to a
-# few thousand rows. A side is broadcast only after its row count is measured
-# under this bound; anything larger goes through a shuffle join.
-BROADCAST_ROW_LIMIT = 2_000_000
 
+def grid(*dims: DataFrame) -> DataFrame:
+    """Every combination of the rows of several dimensions (a dense report grid).
 
-def bounded(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``limit`` rows, else as is."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
-def grid(*dims: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Every combination of small dimensions (a dense report grid).
-
-    Each dimension is size-checked and broadcast, so the grid is built inside
-    the tasks that read the first dimension, with no shuffle.
+    The first dimension, usually the days, is dealt out over as many partitions as
+    a shuffle has, so the grid is built by many tasks. Spark picks the join by the
+    measured sizes of the others.
     """
-    out = dims[0]
+    out = dims[0].repartition(int(dims[0].sparkSession.conf.get("spark.sql.shuffle.partitions")))
     for d in dims[1:]:
-        n = d.limit(limit + 1).count()
-        if n > limit:
-            raise ValueError(f"grid dimension has more than {limit} rows")
-        out = out.crossJoin(F.broadcast(d))
+        out = out.crossJoin(d)
     return out

@@ -5,23 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kaiten.operators.joins import bounded
 from kaiten.operators.ranking import top_k
 
 
 def frequent_product_pairs(sales: DataFrame, min_support: float = 0.002) -> DataFrame:
     """Item pairs in at least ``min_support`` of baskets, with support, confidence and lift.
 
-    Apriori pruning: a frequent pair needs two frequent items, and at most
-    ``1 / min_support`` items can be frequent, so each basket contributes a
-    number of candidate pairs bounded by that constant, whatever its size.
+    Apriori pruning: a frequent pair needs two frequent items, so baskets are
+    reduced to those before pairs are made.
     """
     items = (sales.where(F.col("product_id").isNotNull()).select("transaction_id", "product_id")
              .distinct())
     n_baskets = items.select("transaction_id").distinct().agg(F.count(F.lit(1)).alias("_N"))
     counts = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_cnt")).crossJoin(F.broadcast(n_baskets))
     frequent = counts.where(F.col("_cnt") >= F.col("_N") * min_support).select("product_id", "_cnt", "_N")
-    frequent = bounded(frequent, limit=int(1 / min_support) + 1)
     kept = items.join(frequent.select("product_id"), "product_id", "left_semi")
     a = kept.select("transaction_id", F.col("product_id").alias("product_a"))
     b = kept.select("transaction_id", F.col("product_id").alias("product_b"))

@@ -32,6 +32,8 @@ def tag_rows(raw: DataFrame, table: str, tokens: tuple[str, ...] = DEFAULT_NULL_
     ``prior_reason`` is a reason found earlier (e.g. by a file reader); it wins.
     With ``parse_json=False`` JSON columns are validated but kept as text.
     """
+    # A repeated key is valid JSON; its last value counts.
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     schema = schema_of(table)
     json_cols = set(JSON_COLUMNS.get(table, ()))
     text_limits = TEXT_LIMITS.get(table, {})
@@ -43,7 +45,10 @@ def tag_rows(raw: DataFrame, table: str, tokens: tuple[str, ...] = DEFAULT_NULL_
         if isinstance(f.dataType, T.StringType):
             c = null_tokens(c, tokens)
         if f.name in json_cols:
-            parsed = F.try_parse_json(c)
+            # The parser stops after the first value; text behind it breaks a list or an object around it.
+            alone = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))).isNotNull() & F.try_parse_json(
+                F.concat(F.lit('{"v":'), c, F.lit("}"))).isNotNull()
+            parsed = F.when(alone, F.try_parse_json(c))
             checks.append(F.when(c.isNotNull() & parsed.isNull(), F.lit(f"invalid_json:{f.name}")))
             c = parsed if parse_json else c
         elif f.name in text_limits:

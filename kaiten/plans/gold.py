@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kaiten.functions.columns import day_key, processed_at, safe_div
 from kaiten.operators.intervals import explode_days
-from kaiten.operators.joins import bounded, grid
+from kaiten.operators.joins import grid
 
 
 def branch_revenue(dim_date: DataFrame, dim_stores: DataFrame, sales: DataFrame) -> DataFrame:
@@ -65,9 +65,9 @@ def waste_metrics(dim_date: DataFrame, dim_stores: DataFrame, dim_ingredients: D
         .agg(F.sum(-uc * qc).alias("_cost"), F.sum(-qc).alias("_qty"),
              F.sum(uc * qc).alias("_num"), F.sum(qc).alias("_den"))
     )
-    d = bounded(dim_date.select(F.col("date").alias("waste_date")))
-    s = bounded(dim_stores.select("store_id", "store_name"))
-    i = bounded(dim_ingredients.select("ingredient_id", "ingredient_name", "category"))
+    d = dim_date.select(F.col("date").alias("waste_date"))
+    s = dim_stores.select("store_id", "store_name")
+    i = dim_ingredients.select("ingredient_id", "ingredient_name", "category")
     j = agg.join(d, "waste_date").join(s, "store_id").join(i, "ingredient_id")
     return j.select(
         "waste_date", "store_id", "store_name", "ingredient_id", "ingredient_name", "category",
@@ -99,7 +99,7 @@ def waste_costs_ingredient_daily_view(metrics: DataFrame) -> DataFrame:
 
 
 def waste_costs_category_daily_view(metrics: DataFrame) -> DataFrame:
-    return _waste_rollup(metrics, ["category", "waste_date"]).orderBy("waste_date", "category")
+    return _waste_rollup(metrics, ["category", "waste_date"]).orderBy("waste_date", F.col("category").asc_nulls_last())
 
 
 def waste_costs_branch_daily_view(metrics: DataFrame) -> DataFrame:
@@ -128,20 +128,22 @@ def near_expiry(dim_date: DataFrame, dim_stores: DataFrame, dim_ingredients: Dat
     """
     days = _report_days(dim_date, date_from, date_to)
     span = days.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-    countdown = bounded(dim_ingredients.select("ingredient_id", "expiry_countdown_days"))
+    countdown = dim_ingredients.select("ingredient_id", "expiry_countdown_days")
     b = dim_batches.select("store_id", "ingredient_id", "expiry_date", "quantity_remaining",
                            "cost_per_unit").join(countdown, "ingredient_id")
     c = F.col("expiry_countdown_days")
     b = b.where(F.col("store_id").isNotNull() & (c >= 0))
-    lo = F.date_sub(F.col("expiry_date"), F.least(c, F.lit(1 << 30)).cast("int"))
+    # Days before the report's first one are not needed, however long the countdown.
+    reach = F.greatest(F.datediff("expiry_date", F.lit(span["lo"])), F.lit(0))
+    lo = F.date_sub(F.col("expiry_date"), F.least(c, reach).cast("int"))
     near = explode_days(b, lo, F.col("expiry_date"), "snapshot_date", span["lo"], span["hi"])
     agg = near.groupBy("snapshot_date", "store_id", "ingredient_id").agg(
         F.sum(F.col("quantity_remaining") * F.col("cost_per_unit")).alias("_cost"),
         F.sum("quantity_remaining").alias("_qty"),
         F.count(F.lit(1)).alias("_n"),
     )
-    return (agg.join(bounded(days.select(F.col("date").alias("snapshot_date"))), "snapshot_date", "left_semi")
-            .join(bounded(dim_stores.select("store_id")), "store_id", "left_semi"))
+    return (agg.join(days.select(F.col("date").alias("snapshot_date")), "snapshot_date", "left_semi")
+            .join(dim_stores.select("store_id"), "store_id", "left_semi"))
 
 
 def expiry_metrics(dim_date: DataFrame, dim_stores: DataFrame, dim_ingredients: DataFrame,
@@ -167,7 +169,7 @@ def expiry_cost_metrics_view(dim_date, dim_stores, dim_ingredients, dim_batches,
                              date_from=None, date_to=None) -> DataFrame:
     """Value, quantity and count of stock close to expiry on the dense grid."""
     return expiry_metrics(dim_date, dim_stores, dim_ingredients, dim_batches, as_of,
-                          date_from, date_to).orderBy("snapshot_date", "store_id", "category", "ingredient_id")
+                          date_from, date_to).orderBy("snapshot_date", "store_id", F.col("category").asc_nulls_last(), "ingredient_id")
 
 
 def stock_level_metrics_view(dim_batches: DataFrame, dim_stores: DataFrame, dim_ingredients: DataFrame,
@@ -180,10 +182,10 @@ def stock_level_metrics_view(dim_batches: DataFrame, dim_stores: DataFrame, dim_
     b = dim_batches.where(F.col("status").isNotNull() & (F.col("status") != excluded_status)).select(
         F.col("store_id").alias("_b_store"), F.col("ingredient_id").alias("_b_ingr"),
         "batch_id", "quantity_remaining", "cost_per_unit")
-    s = bounded(dim_stores.select(F.col("store_id").alias("_b_store"), F.col("store_id"), "store_name"))
-    i = bounded(dim_ingredients.select(
+    s = dim_stores.select(F.col("store_id").alias("_b_store"), F.col("store_id"), "store_name")
+    i = dim_ingredients.select(
         F.col("ingredient_id").alias("_b_ingr"), "ingredient_id", "ingredient_name", "unit_of_measure",
-        "category", "minimum_stock_level", "maximum_stock_level"))
+        "category", "minimum_stock_level", "maximum_stock_level")
     j = b.join(s, "_b_store", "left").join(i, "_b_ingr", "left")
     agg = j.groupBy(
         "store_id", "store_name", "ingredient_id", "ingredient_name", "unit_of_measure", "category",

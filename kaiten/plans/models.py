@@ -11,7 +11,6 @@ from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, Vec
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kaiten.operators.joins import bounded
 from kaiten.sources.tables import read_table, write_table
 
 
@@ -95,8 +94,8 @@ def batch_features(dim_batches: DataFrame, dim_ingredients: DataFrame, dim_store
     """One row per batch: its features and whether any waste movement was booked against it."""
     wasted = (movements.where(F.lower(F.col("transaction_type")) == "waste").where(F.col("batch_id").isNotNull())
               .groupBy("batch_id").agg(F.lit(1.0).alias("label")))
-    ing = bounded(dim_ingredients.select("ingredient_id", "category", "shelf_life_days", "is_perishable"))
-    st = bounded(dim_stores.select("store_id", "waste_rate", "store_profile"))
+    ing = dim_ingredients.select("ingredient_id", "category", "shelf_life_days", "is_perishable")
+    st = dim_stores.select("store_id", "waste_rate", "store_profile")
     b = dim_batches.join(ing, "ingredient_id", "left").join(st, "store_id", "left").join(wasted, "batch_id", "left")
     life = F.datediff("expiry_date", "received_date")
     return b.select(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kaiten.functions.columns import month_start, safe_div
-from kaiten.operators.joins import bounded
 
 
 def supplier_delivery_performance(purchases: DataFrame) -> DataFrame:
@@ -36,7 +35,7 @@ def purchase_price_variance(purchases: DataFrame, dim_ingredients: DataFrame) ->
     agg = p.groupBy("ingredient_id", month_start(F.col("order_date")).alias("month")).agg(
         F.sum("quantity_ordered").alias("quantity"),
         F.sum(F.col("unit_cost") * F.col("quantity_ordered")).alias("_paid"))
-    cost = bounded(dim_ingredients.select("ingredient_id", F.col("cost_per_unit").alias("list_cost")))
+    cost = dim_ingredients.select("ingredient_id", F.col("cost_per_unit").alias("list_cost"))
     j = agg.join(cost, "ingredient_id", "left")
     return j.select("ingredient_id", "month", "quantity", safe_div(F.col("_paid"), F.col("quantity")).alias("avg_paid"),
                     "list_cost", (F.col("_paid") - F.col("list_cost") * F.col("quantity")).alias("variance_value"))

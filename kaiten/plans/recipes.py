@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kaiten.functions.columns import month_start, safe_div
-from kaiten.operators.joins import bounded
 
 
 def _required(bridge: DataFrame) -> DataFrame:
@@ -17,7 +16,7 @@ def _required(bridge: DataFrame) -> DataFrame:
 def menu_food_cost(dim_recipes: DataFrame, bridge: DataFrame, dim_ingredients: DataFrame,
                    dim_products: DataFrame) -> DataFrame:
     """Theoretical food cost of each recipe against its product's selling price."""
-    cost = bounded(dim_ingredients.select("ingredient_id", "cost_per_unit", F.lit(True).alias("_known")))
+    cost = dim_ingredients.select("ingredient_id", "cost_per_unit", F.lit(True).alias("_known"))
     rows = _required(bridge).select("recipe_id", "ingredient_id", "quantity_required").join(
         cost, "ingredient_id", "left")
     line = F.col("quantity_required") * F.col("cost_per_unit")
@@ -25,7 +24,7 @@ def menu_food_cost(dim_recipes: DataFrame, bridge: DataFrame, dim_ingredients: D
         F.sum(line).alias("_cost"),
         F.count_if(F.col("_known").isNull() | F.col("quantity_required").isNull()
                    | F.col("cost_per_unit").isNull()).alias("_missing"))
-    price = bounded(dim_products.select("product_id", "selling_price"))
+    price = dim_products.select("product_id", "selling_price")
     j = dim_recipes.select("recipe_id", "product_id").join(per_recipe, "recipe_id", "left").join(
         price, "product_id", "left")
     food = F.coalesce(F.col("_cost"), F.lit(0.0))
@@ -54,7 +53,7 @@ def theoretical_ingredient_usage(sales: DataFrame, dim_recipes: DataFrame, bridg
                     & F.col("quantity").isNotNull() & F.col("transaction_datetime").isNotNull())
     units = s.groupBy("store_id", F.to_date("transaction_datetime").alias("usage_date"), "product_id").agg(
         F.sum("quantity").alias("_units"))
-    rates = bounded(ingredient_rates(dim_recipes, bridge))
+    rates = ingredient_rates(dim_recipes, bridge)
     j = units.join(rates, "product_id")
     return j.groupBy("store_id", "usage_date", "ingredient_id").agg(
         F.sum(F.col("_units") * F.col("rate")).alias("theoretical_qty"))

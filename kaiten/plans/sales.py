@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kaiten.functions.columns import month_start, safe_div
-from kaiten.operators.joins import bounded
 from kaiten.operators.ranking import top_k
 
 
@@ -36,7 +35,7 @@ def product_margin_ranking(sales: DataFrame, dim_products: DataFrame) -> DataFra
     """Menu items ranked by the gross profit their sales actually earned."""
     agg = sales.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.sum("quantity").alias("units_sold"), F.sum("line_total").alias("revenue"))
-    p = bounded(dim_products.select("product_id", "product_name", "gross_profit", "profit_margin_pct"))
+    p = dim_products.select("product_id", "product_name", "gross_profit", "profit_margin_pct")
     j = agg.join(p, "product_id")
     earned = F.coalesce(F.col("units_sold") * F.col("gross_profit"), F.lit(0.0))
     # One row per product: the ranking window sees a few hundred rows.
@@ -115,7 +114,7 @@ def customization_rates(sales: DataFrame) -> DataFrame:
 
 def weekday_holiday_revenue(branch: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Average daily branch revenue on weekdays, weekends and public holidays."""
-    d = bounded(dim_date.select("date", "is_holiday", "is_weekend"))
+    d = dim_date.select("date", "is_holiday", "is_weekend")
     day_type = (F.when(F.coalesce(F.col("is_holiday"), F.lit(False)), F.lit("holiday"))
                 .when(F.coalesce(F.col("is_weekend"), F.lit(False)), F.lit("weekend"))
                 .otherwise(F.lit("weekday")))
@@ -145,7 +144,7 @@ def revenue_yoy_same_weekday(branch: DataFrame) -> DataFrame:
 
 def revenue_by_weather(branch: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Average daily branch revenue per weather condition, with the share of rainy days."""
-    d = bounded(dim_date.select("date", "weather_description", "precipitation_mm"))
+    d = dim_date.select("date", "weather_description", "precipitation_mm")
     j = branch.join(d, "date")
     rainy = F.when(F.col("precipitation_mm") > 0, F.lit(1.0)).otherwise(F.lit(0.0))
     agg = j.groupBy("store_id", "weather_description").agg(
@@ -181,8 +180,8 @@ def profit_margin_vs_fixed_rate(sales: DataFrame, dim_products: DataFrame, dim_s
     s = sales.where(F.col("transaction_datetime").isNotNull())
     pre = s.groupBy("store_id", month_start(F.col("transaction_datetime")).alias("month"), "product_id").agg(
         F.sum("line_total").alias("_rev"), F.sum("quantity").alias("_qty"), F.count(F.lit(1)).alias("_n"))
-    st = bounded(dim_stores.select("store_id", "fixed_profit_rate"))
-    pr = bounded(dim_products.select("product_id", "gross_profit", F.lit(True).alias("_known")))
+    st = dim_stores.select("store_id", "fixed_profit_rate")
+    pr = dim_products.select("product_id", "gross_profit", F.lit(True).alias("_known"))
     j = pre.join(st, "store_id").join(pr, "product_id", "left")
     agg = j.groupBy("store_id", "month", "fixed_profit_rate").agg(
         F.sum("_rev").alias("revenue"),

@@ -13,6 +13,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from kaiten.plans import bronze as B
 from kaiten.plans import gold as G
 from kaiten.plans import silver as S
@@ -141,7 +143,7 @@ class Warehouse:
         if name == "tot_rev_prf_view":
             return G.tot_rev_prf_view(self.branch_revenue)
         if name == "waste_cost_metrics_view":
-            return self.waste_metrics.orderBy("waste_date", "store_id", "category", "ingredient_id")
+            return self.waste_metrics.orderBy("waste_date", "store_id", F.col("category").asc_nulls_last(), "ingredient_id")
         if name == "waste_costs_daily_view":
             return G.waste_costs_daily_view(self.waste_metrics)
         if name == "waste_costs_ingredient_daily_view":
@@ -151,7 +153,7 @@ class Warehouse:
         if name == "waste_costs_branch_daily_view":
             return G.waste_costs_branch_daily_view(self.waste_metrics)
         if name == "expiry_cost_metrics_view":
-            return self.expiry_metrics().orderBy("snapshot_date", "store_id", "category", "ingredient_id")
+            return self.expiry_metrics().orderBy("snapshot_date", "store_id", F.col("category").asc_nulls_last(), "ingredient_id")
         if name == "stock_level_metrics_view":
             return self.stock_levels
         raise KeyError(name)

@@ -33,14 +33,7 @@ def landing_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
     Hidden and bookkeeping files (names starting with ``.`` or ``_``) are
     skipped, as are sub-folders. Only file metadata is read.
     """
-    df = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "false")
-        .load(landing_dir)
-        .select("path", "length")
-    )
-    name = F.regexp_extract("path", r"([^/]+)$", 1)
-    return (
-        df.select(name.alias("file_name"), F.col("length").cast("bigint").alias("size_bytes"))
-        .where(~F.col("file_name").startswith(".") & ~F.col("file_name").startswith("_"))
-    )
+    folder = spark._jvm.org.apache.hadoop.fs.Path(landing_dir)
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    files = [(f.getPath().getName(), f.getLen()) for f in found if f.isFile()]
+    return spark.createDataFrame([f for f in files if f[0][0] not in "._"], "file_name string, size_bytes bigint")
