@@ -110,17 +110,17 @@ def _sets(width: int):
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of classes ``a`` and ``b`` with the sizes of intersection and union."""
+    """Pairs of classes ``a`` and ``b``, and their groups, with the sizes of intersection and union."""
     one = sets.select(F.col("class").alias("a"), F.col("shingles").alias("set_a"))
     two = sets.select(F.col("class").alias("b"), F.col("shingles").alias("set_b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.join(one, "a").join(two, "b")
-            .select("a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b")).alias("both"))
-            .select("a", "b", "shared", (F.col("both") - F.col("shared")).alias("total")))
+            .select("group_a", "group_b", shared.alias("shared"), (F.size("set_a") + F.size("set_b")).alias("both"))
+            .select("group_a", "group_b", "shared", (F.col("both") - F.col("shared")).alias("total")))
 
 
 def _links_to_groups(placed: DataFrame, sets: DataFrame, similarity_percent: int) -> DataFrame:
-    """Links of the members that stand apart from their bucket's main group.
+    """Links between groups, from the members that stand apart from their bucket's main group.
 
     Each is held against all members of the other groups in its buckets. The sets
     are compared inside the join, which yields the links alone, not the pairs.
@@ -131,7 +131,7 @@ def _links_to_groups(placed: DataFrame, sets: DataFrame, similarity_percent: int
     others = groups.join(main, ["band", "value"]).select("band", "value", F.col("group").alias("other"), "main")
     asked = (placed.join(others, ["band", "value"])
              .where((F.col("group") != F.col("main")) & ((F.col("other") == F.col("main")) | (F.col("group") < F.col("other"))))
-             .select("class", "other").distinct())
+             .select("class", "group", "other").distinct())
     x = asked.join(sets.select("class", "shingles"), "class").alias("x")
     y = sets.alias("y")
     shared = F.size(F.array_intersect("x.shingles", "y.shingles"))
@@ -139,7 +139,13 @@ def _links_to_groups(placed: DataFrame, sets: DataFrame, similarity_percent: int
     # shared / (both - shared) >= similarity, without a division; the sizes alone rule out some pairs.
     enough = lambda n: n * (100 + similarity_percent) >= both * similarity_percent
     return (x.join(y, (F.col("x.other") == F.col("y.group")) & enough(smaller) & enough(shared))
-            .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")))
+            .select(F.col("x.group").alias("a"), F.col("y.group").alias("b")))
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The group of each class, once the linked groups are one."""
+    return (groups.join(components(links), F.col("group") == F.col("node"), "left")
+            .select("class", F.coalesce("component", "group").alias("group")))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", shingle_words: int = SHINGLE_WORDS,
@@ -179,25 +185,25 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", shingle_words: i
 
     near = F.col("shared") * 100 >= F.col("total") * similarity_percent
     alike = F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * similarity_percent
-    pair = [F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")]
+    x, y = F.struct("x.class", "x.group"), F.struct("y.class", "y.group")
+    pair = [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
+    sides = [F.col("a.class").alias("a"), F.col("b.class").alias("b"), F.col("a.group").alias("group_a"), F.col("b.group").alias("group_b")]
     apart = F.col("x.group") != F.col("y.group")
+    groups = wanted.select("class", F.col("class").alias("group"))
     placed = members.withColumn("group", F.col("class"))
-    links = None
     for pivots in PIVOTS:
         drawn = F.struct(F.xxhash64("class", "band", F.lit(pivots)).alias("rank"), "class", "size", "group")
-        y = (placed.groupBy("band", "value", F.pmod(F.xxhash64("class"), F.lit(pivots)).alias("part"))
-             .agg(F.min(drawn).alias("pivot")).select("band", "value", "pivot.*").alias("y"))
-        pairs = placed.alias("x").join(y, ["band", "value"]).where(apart & alike).select(*pair).distinct()
-        found = stored(_confirmed(pairs, sets).where(near).select("a", "b"), "links")
-        groups = stored(components(found if links is None else links.union(found)), "groups")
-        links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        placed = members.join(groups, F.col("class") == F.col("node"), "left").select(
-            "band", "value", "class", "size", F.coalesce("component", "class").alias("group"))
-
-    late = _links_to_groups(placed, sets.join(placed.select("class", "group").distinct(), "class"), similarity_percent)
-    groups = components(links.union(stored(late, "links")))
-    named = classes.join(groups, F.col("class") == F.col("node"), "left").select(
-        *keys, "first_id", F.coalesce("component", "class").alias("component"))
+        pivot = (placed.groupBy("band", "value", F.pmod(F.xxhash64("class"), F.lit(pivots)).alias("part"))
+                 .agg(F.min(drawn).alias("pivot")).select("band", "value", "pivot.*").alias("y"))
+        pairs = placed.alias("x").join(pivot, ["band", "value"]).where(apart & alike).select(*pair).distinct().select(*sides)
+        found = _confirmed(pairs, sets).where(near).select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
+        groups = stored(_joined(groups, found), "groups")
+        placed = members.join(groups, "class")
+
+    late = _links_to_groups(placed, sets.join(groups, "class"), similarity_percent)
+    groups = _joined(groups, late)
+    named = classes.join(groups, "class", "left").select(
+        *keys, "first_id", F.coalesce("group", "class").alias("component"))
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = named.join(names, "component").select(*keys, "component_id")
     return (features.drop("bands").join(named, keys, "left")
