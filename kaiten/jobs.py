@@ -4,6 +4,10 @@ Every function here reads the exports under ``source_dir`` and returns the
 DataFrame of one dataset or report. ``as_of`` fixes the audit clock; by
 default it is the session's ``kaiten.as_of`` setting or the end of the
 exported calendar, so reruns give identical results.
+
+Silver datasets are stored as named tables (``named_table(spark, "silver",
+"dim_stores").current()`` reads one back) and the stored rows are returned. Gold
+reports are published as temporary views under their names.
 """
 
 from __future__ import annotations
@@ -31,6 +35,7 @@ from kaiten.plans.warehouse import Warehouse
 from kaiten.session import run_folder
 from kaiten.sources import csv_landing as _csv
 from kaiten.sources.exports import landing_manifest as _manifest
+from kaiten.sources.tables import named_table, publish_folder
 from kaiten.streaming import jobs as _stream
 
 
@@ -38,35 +43,48 @@ def _wh(spark: SparkSession, source_dir: str, as_of: dt.datetime | None) -> Ware
     return Warehouse(spark, source_dir, as_of)
 
 
+def _silver(spark: SparkSession, source_dir: str, as_of: dt.datetime | None, name: str) -> DataFrame:
+    return named_table(spark, "silver", name).commit(_wh(spark, source_dir, as_of).silver(name))
+
+
+def _published(report: DataFrame, name: str) -> DataFrame:
+    report.createOrReplaceTempView(name)
+    return report
+
+
+def _report(spark: SparkSession, source_dir: str, as_of: dt.datetime | None, name: str) -> DataFrame:
+    return _published(_wh(spark, source_dir, as_of).gold(name), name)
+
+
 # -- silver -------------------------------------------------------------------
 
 def dim_stores(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    return _wh(spark, source_dir, as_of).dim_stores
+    return _silver(spark, source_dir, as_of, "dim_stores")
 
 
 def dim_products(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    return _wh(spark, source_dir, as_of).dim_products
+    return _silver(spark, source_dir, as_of, "dim_products")
 
 
 def dim_ingredients(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    return _wh(spark, source_dir, as_of).dim_ingredients
+    return _silver(spark, source_dir, as_of, "dim_ingredients")
 
 
 def dim_batches(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    return _wh(spark, source_dir, as_of).dim_batches
+    return _silver(spark, source_dir, as_of, "dim_batches")
 
 
 def dim_recipes(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    return _wh(spark, source_dir, as_of).dim_recipes
+    return _silver(spark, source_dir, as_of, "dim_recipes")
 
 
 def dim_suppliers(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Built from a ``suppliers`` export when one is delivered; empty otherwise."""
-    return _wh(spark, source_dir, as_of).dim_suppliers
+    return _silver(spark, source_dir, as_of, "dim_suppliers")
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir, None).dim_date
+    return _silver(spark, source_dir, None, "dim_date")
 
 
 def normalize_phones(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,67 +93,67 @@ def normalize_phones(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_sales_transactions(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    return _wh(spark, source_dir, as_of).fact_sales_transactions
+    return _silver(spark, source_dir, as_of, "fact_sales_transactions")
 
 
 def fact_purchase_orders(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    return _wh(spark, source_dir, as_of).fact_purchase_orders
+    return _silver(spark, source_dir, as_of, "fact_purchase_orders")
 
 
 def fact_inventory_transactions(spark: SparkSession, source_dir: str,
                                 as_of: dt.datetime | None = None) -> DataFrame:
-    return _wh(spark, source_dir, as_of).fact_inventory_transactions
+    return _silver(spark, source_dir, as_of, "fact_inventory_transactions")
 
 
 def fact_waste_tracking(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Built from a ``waste_tracking`` export when one is delivered; empty otherwise."""
-    return _wh(spark, source_dir, as_of).fact_waste_tracking
+    return _silver(spark, source_dir, as_of, "fact_waste_tracking")
 
 
 def bridge_recipes_ingredients(spark: SparkSession, source_dir: str,
                                as_of: dt.datetime | None = None) -> DataFrame:
-    return _wh(spark, source_dir, as_of).bridge_recipes_ingredients
+    return _silver(spark, source_dir, as_of, "bridge_recipes_ingredients")
 
 
 # -- gold ---------------------------------------------------------------------
 
 def brcs_rev_prf_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir, None).gold("brcs_rev_prf_view")
+    return _report(spark, source_dir, None, "brcs_rev_prf_view")
 
 
 def tot_rev_prf_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir, None).gold("tot_rev_prf_view")
+    return _report(spark, source_dir, None, "tot_rev_prf_view")
 
 
 def waste_cost_metrics_view(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    return _wh(spark, source_dir, as_of).gold("waste_cost_metrics_view")
+    return _report(spark, source_dir, as_of, "waste_cost_metrics_view")
 
 
 def waste_costs_daily_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir, None).gold("waste_costs_daily_view")
+    return _report(spark, source_dir, None, "waste_costs_daily_view")
 
 
 def waste_costs_ingredient_daily_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir, None).gold("waste_costs_ingredient_daily_view")
+    return _report(spark, source_dir, None, "waste_costs_ingredient_daily_view")
 
 
 def waste_costs_category_daily_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir, None).gold("waste_costs_category_daily_view")
+    return _report(spark, source_dir, None, "waste_costs_category_daily_view")
 
 
 def waste_costs_branch_daily_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir, None).gold("waste_costs_branch_daily_view")
+    return _report(spark, source_dir, None, "waste_costs_branch_daily_view")
 
 
 def expiry_cost_metrics_view(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None,
                              date_from: dt.date | None = None, date_to: dt.date | None = None) -> DataFrame:
-    wh = _wh(spark, source_dir, as_of)
-    return wh.expiry_metrics(date_from, date_to).orderBy("snapshot_date", "store_id", "category",
-                                                        "ingredient_id")
+    report = _wh(spark, source_dir, as_of).expiry_metrics(date_from, date_to)
+    return _published(report.orderBy("snapshot_date", "store_id", F.col("category").asc_nulls_last(), "ingredient_id"),
+                      "expiry_cost_metrics_view")
 
 
 def stock_level_metrics_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir, None).gold("stock_level_metrics_view")
+    return _report(spark, source_dir, None, "stock_level_metrics_view")
 
 
 # -- reports on the warehouse ---------------------------------------------------
@@ -303,7 +321,9 @@ def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_reject_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _q.load_reject_quarantine(_wh(spark, source_dir, None).tagged, _EXPORTS)
+    """Store the rows that the load rejects as ``quarantine.rejected_rows`` and return them."""
+    rejected = _q.load_reject_quarantine(_wh(spark, source_dir, None).tagged, _EXPORTS)
+    return named_table(spark, "quarantine", "rejected_rows").commit(rejected)
 
 
 # -- sketches, samples and baskets ----------------------------------------------
@@ -336,8 +356,11 @@ def product_pair_recommendations(spark: SparkSession, source_dir: str, min_suppo
 # -- loads, refreshes and incremental maintenance ---------------------------------
 
 def bronze_load_exports(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the exports into bronze tables under the storage folder; report counts per table."""
-    return _pipe.load_bronze(spark, source_dir, run_folder(spark, "bronze_load_exports"))
+    """Load the exports into bronze tables, published as folder ``bronze``; report counts per table."""
+    folder = run_folder(spark, "bronze_load_exports")
+    counts = _pipe.load_bronze(spark, source_dir, folder)
+    publish_folder(spark, "bronze", folder)
+    return counts
 
 
 def landing_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -367,19 +390,27 @@ def bronze_ledger_two_part_append(spark: SparkSession, source_dir: str,
 
 
 def warehouse_full_refresh(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Rebuild bronze, silver and gold under the storage folder; one row per dataset written."""
-    return _pipe.full_refresh(spark, source_dir, run_folder(spark, "warehouse"), as_of)
+    """Rebuild bronze, silver and gold, published as folder ``warehouse`` once complete; one row per dataset."""
+    folder = run_folder(spark, "warehouse")
+    report = _pipe.full_refresh(spark, source_dir, folder, as_of)
+    publish_folder(spark, "warehouse", folder)
+    return report
 
 
 def refresh_rerun_after_stop(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None,
                              stop_after: int = 17) -> DataFrame:
     """A refresh stopped after ``stop_after`` datasets, then rerun with the same ``as_of``."""
     as_of = as_of or _wh(spark, source_dir, None).as_of
-    return _pipe.rerun_after_stop(spark, source_dir, run_folder(spark, "warehouse"), as_of, stop_after)
+    folder = run_folder(spark, "warehouse")
+    report = _pipe.rerun_after_stop(spark, source_dir, folder, as_of, stop_after)
+    publish_folder(spark, "warehouse", folder)
+    return report
 
 
 def store_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _inc.store_history_scd2(_wh(spark, source_dir, None).bronze("stores"))
+    """Store every version of each store as ``silver.store_history`` and return it."""
+    history = _inc.store_history_scd2(_wh(spark, source_dir, None).bronze("stores"))
+    return named_table(spark, "silver", "store_history").commit(history)
 
 
 def dim_upsert_merge(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:

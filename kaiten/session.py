@@ -17,7 +17,7 @@ def storage_root(spark: SparkSession) -> str:
     """The shared folder for stored tables, streaming progress and lineage cuts.
 
     It is the cluster's ``spark.checkpoint.dir``.  Only a local session without
-    that setting gets a fresh private folder, so tests can run anywhere.
+    that setting gets a private folder, the same one until the session ends.
     """
     conf = spark.sparkContext.getConf()
     root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
@@ -25,9 +25,9 @@ def storage_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="kaiten-")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kaiten-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def job_folder(spark: SparkSession, *parts: str) -> str:
