@@ -119,18 +119,35 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("group_a", "group_b", "shared", (F.col("both") - F.col("shared")).alias("total")))
 
 
+def _common_shingles(sets: DataFrame) -> DataFrame:
+    """How many of its shingles each class has in common with any other class."""
+    alone = (sets.select("class", F.explode("shingles").alias("shingle"))
+             .groupBy("shingle").agg(F.min("class").alias("class"), F.count("*").alias("n")).where("n = 1")
+             .groupBy("class").agg(F.count("*").alias("alone")))
+    return (sets.select("class", F.size("shingles").alias("n")).join(alone, "class", "left")
+            .select("class", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common")))
+
+
 def _links_to_groups(placed: DataFrame, sets: DataFrame, similarity_percent: int) -> DataFrame:
     """Links between groups, from the members that stand apart from their bucket's main group.
 
-    Each is held against all members of the other groups in its buckets. The sets
-    are compared inside the join, which yields the links alone, not the pairs.
+    Each is held against all members of the other groups in its buckets, but for
+    groups that it can't be near enough to: an intersection holds only shingles
+    that both sides have in common with others. The sets are compared inside the
+    join, which yields the links alone, not the pairs.
+
+    placed: the members of buckets with their ``group``, ``size`` and ``common``.
     """
-    groups = placed.groupBy("band", "value", "group").agg(F.count("*").alias("n"))
+    groups = placed.groupBy("band", "value", "group").agg(
+        F.count("*").alias("n"), F.min("size").alias("least_size"), F.max("common").alias("most_common"))
     main = groups.groupBy("band", "value").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups"))
     main = main.where("groups > 1")
-    others = groups.join(main, ["band", "value"]).select("band", "value", F.col("group").alias("other"), "main")
+    others = groups.join(main, ["band", "value"]).select(
+        "band", "value", F.col("group").alias("other"), "main", "least_size", "most_common")
+    possible = (F.least("common", "most_common") * (100 + similarity_percent)
+                >= (F.col("size") + F.col("least_size")) * similarity_percent)
     asked = (placed.join(others, ["band", "value"])
-             .where((F.col("group") != F.col("main")) & ((F.col("other") == F.col("main")) | (F.col("group") < F.col("other"))))
+             .where((F.col("group") != F.col("main")) & ((F.col("other") == F.col("main")) | (F.col("group") < F.col("other"))) & possible)
              .select("class", "group", "other").distinct())
     x = asked.join(sets.select("class", "shingles"), "class").alias("x")
     y = sets.alias("y")
@@ -200,6 +217,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", shingle_words: i
         groups = stored(_joined(groups, found), "groups")
         placed = members.join(groups, "class")
 
+    placed = placed.join(_common_shingles(sets), "class")
     late = _links_to_groups(placed, sets.join(groups, "class"), similarity_percent)
     groups = _joined(groups, late)
     named = classes.join(groups, "class", "left").select(
