@@ -6,11 +6,10 @@ The smallest rank under each shift is one coordinate of the signature, so two
 permutations yield all of them. Documents that agree on a band of coordinates
 become candidates, and exact Jaccard similarity decides.
 
-A bucket of candidates is not expanded into all its pairs. First its members are
-compared with one pivot, then those still apart with a few more, drawn at random.
-That joins nearly all of a large group by a few comparisons for each member. Only
-members that stand apart from their bucket's main group even then are compared
-with every other member that could be near enough.
+A bucket of candidates is not expanded into all its pairs. Its members are compared
+with one pivot, the member that meets most others, which joins nearly all of a large
+group by one comparison each. Only members that stand apart from their bucket's main
+group even then are compared further, and exact bounds rule out most of that.
 """
 
 from __future__ import annotations
@@ -30,8 +29,8 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 #: A pair at 80 % similarity misses all 30 bands of 5 with a chance of 7 in a million.
 BANDS, ROWS = 30, 5
-#: How many members of a bucket all others are compared with, round by round.
-PIVOTS = (1, 4)
+#: Far below the difference between any two distances of sets, far above the error of a division.
+ROUNDING = 1e-12
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -109,14 +108,14 @@ def _sets(width: int):
     return run
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of classes ``a`` and ``b``, and their groups, with the sizes of intersection and union."""
+def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """pairs of classes ``a`` and ``b``, with the Jaccard distance of their sets as ``apart``."""
     one = sets.select(F.col("class").alias("a"), F.col("shingles").alias("set_a"))
     two = sets.select(F.col("class").alias("b"), F.col("shingles").alias("set_b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.join(one, "a").join(two, "b")
-            .select("group_a", "group_b", shared.alias("shared"), (F.size("set_a") + F.size("set_b")).alias("both"))
-            .select("group_a", "group_b", "shared", (F.col("both") - F.col("shared")).alias("total")))
+            .select(*pairs.columns, shared.alias("shared"), (F.size("set_a") + F.size("set_b")).alias("both"))
+            .select(*pairs.columns, (1 - F.col("shared") / (F.col("both") - F.col("shared"))).alias("apart")))
 
 
 def _common_shingles(sets: DataFrame) -> DataFrame:
@@ -128,41 +127,58 @@ def _common_shingles(sets: DataFrame) -> DataFrame:
             .select("class", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common")))
 
 
-def _links_to_groups(placed: DataFrame, sets: DataFrame, similarity_percent: int) -> DataFrame:
-    """Links between groups, from the members that stand apart from their bucket's main group.
+def _asked(placed: DataFrame, similarity_percent: int) -> DataFrame:
+    """Classes outside their bucket's largest group, and the other groups they meet there.
 
-    Each is held against all members of the other groups in its buckets, but for
-    groups that it can't be near enough to: an intersection holds only shingles
-    that both sides have in common with others. The sets are compared inside the
-    join, which yields the links alone, not the pairs.
+    Of two groups that are both outside the largest one, one asks about the other.
+    Groups that can't be near enough are left out: an intersection holds only
+    shingles that both sides have in common with others.
 
     placed: the members of buckets with their ``group``, ``size`` and ``common``.
     """
     groups = placed.groupBy("band", "value", "group").agg(
         F.count("*").alias("n"), F.min("size").alias("least_size"), F.max("common").alias("most_common"))
     main = groups.groupBy("band", "value").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups"))
-    main = main.where("groups > 1")
-    others = groups.join(main, ["band", "value"]).select(
+    others = groups.join(main.where("groups > 1"), ["band", "value"]).select(
         "band", "value", F.col("group").alias("other"), "main", "least_size", "most_common")
     possible = (F.least("common", "most_common") * (100 + similarity_percent)
                 >= (F.col("size") + F.col("least_size")) * similarity_percent)
-    asked = (placed.join(others, ["band", "value"])
-             .where((F.col("group") != F.col("main")) & ((F.col("other") == F.col("main")) | (F.col("group") < F.col("other"))) & possible)
-             .select("class", "group", "other").distinct())
-    x = asked.join(sets.select("class", "shingles"), "class").alias("x")
-    y = sets.alias("y")
+    return (placed.join(others, ["band", "value"])
+            .where((F.col("group") != F.col("main")) & ((F.col("other") == F.col("main")) | (F.col("group") < F.col("other"))) & possible)
+            .select("class", "group", "other").distinct())
+
+
+def _links_to_groups(asked: DataFrame, groups: DataFrame, sets: DataFrame, similarity_percent: int) -> DataFrame:
+    """Links between groups, from the classes that ask about another group.
+
+    Each is compared with the centre of the other group. Where that is too far,
+    so are all members that are much nearer to their centre: Jaccard distance
+    obeys the triangle inequality. The rest are compared inside a join, which
+    yields the links alone, not the pairs.
+    """
+    most = 1 - similarity_percent / 100 + ROUNDING
+    centres = groups.groupBy("group").agg(F.max_by("class", F.struct("weight", "class")).alias("b"))
+    first = stored(_distances(asked.withColumnRenamed("class", "a").join(centres.withColumnRenamed("group", "other"), "other"), sets),
+                   "asked")
+    near = first.where(F.col("apart") <= most).select(F.col("group").alias("a"), F.col("other").alias("b")).distinct()
+    far = first.join(near, (F.col("group") == near["a"]) & (F.col("other") == near["b"]), "left_anti")
+    far = far.select(F.col("a").alias("class"), "group", "other", "apart")
+    members = groups.join(far.select(F.col("other").alias("group")).distinct(), "group", "left_semi").join(centres, "group")
+    members = _distances(members.select(F.col("class").alias("a"), "b", "group"), sets).select(F.col("a").alias("class"), "group", "apart")
+    x, y = far.join(sets, "class").alias("x"), members.join(sets, "class").alias("y")
     shared = F.size(F.array_intersect("x.shingles", "y.shingles"))
     smaller, both = F.least(F.size("x.shingles"), F.size("y.shingles")), F.size("x.shingles") + F.size("y.shingles")
     # shared / (both - shared) >= similarity, without a division; the sizes alone rule out some pairs.
     enough = lambda n: n * (100 + similarity_percent) >= both * similarity_percent
-    return (x.join(y, (F.col("x.other") == F.col("y.group")) & enough(smaller) & enough(shared))
-            .select(F.col("x.group").alias("a"), F.col("y.group").alias("b")))
+    late = x.join(y, (F.col("x.other") == F.col("y.group")) & (F.abs(F.col("x.apart") - F.col("y.apart")) <= most)
+                  & enough(smaller) & enough(shared))
+    return near.union(late.select("x.group", "y.group"))
 
 
 def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """The group of each class, once the linked groups are one."""
+    """groups, once the linked ones are one."""
     return (groups.join(components(links), F.col("group") == F.col("node"), "left")
-            .select("class", F.coalesce("component", "group").alias("group")))
+            .select("class", "weight", F.coalesce("component", "group").alias("group")))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", shingle_words: int = SHINGLE_WORDS,
@@ -190,36 +206,29 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", shingle_words: i
                      .withColumn("class", F.monotonically_increasing_id()), "classes")
 
     rows = classes.select(F.posexplode("bands").alias("band", "value"), "class", "size")
-    shared = rows.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1").select("band", "value")
-    members = stored(rows.join(shared, ["band", "value"]), "buckets")
+    shared = rows.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1")
+    members = rows.join(shared, ["band", "value"])
+    # A class that meets many others in its buckets lies near the centre of its group.
+    weights = members.groupBy("class").agg(F.sum("n").alias("weight"))
+    members = stored(members.drop("n").join(weights, "class"), "buckets")
 
-    wanted = members.select("class").distinct()
+    wanted = members.select("class", "weight").distinct()
     wanted = stored(wanted.join(classes.select("class", *keys, F.col("first_id").alias("id")), "class"), "candidates")
     texts = source.join(wanted.select(F.col("id").alias("wanted_id")).distinct(), F.col("id").eqNullSafe(F.col("wanted_id")),
                         "left_semi").select("text")
     sets = stored(texts.mapInArrow(_sets(shingle_words), "key_a long, key_b long, shingles array<long>")
                   .join(wanted.select("class", *keys), keys).dropDuplicates(["class"]).select("class", "shingles"), "sets")
 
-    near = F.col("shared") * 100 >= F.col("total") * similarity_percent
-    alike = F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * similarity_percent
-    x, y = F.struct("x.class", "x.group"), F.struct("y.class", "y.group")
-    pair = [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
-    sides = [F.col("a.class").alias("a"), F.col("b.class").alias("b"), F.col("a.group").alias("group_a"), F.col("b.group").alias("group_b")]
-    apart = F.col("x.group") != F.col("y.group")
-    groups = wanted.select("class", F.col("class").alias("group"))
-    placed = members.withColumn("group", F.col("class"))
-    for pivots in PIVOTS:
-        drawn = F.struct(F.xxhash64("class", "band", F.lit(pivots)).alias("rank"), "class", "size", "group")
-        pivot = (placed.groupBy("band", "value", F.pmod(F.xxhash64("class"), F.lit(pivots)).alias("part"))
-                 .agg(F.min(drawn).alias("pivot")).select("band", "value", "pivot.*").alias("y"))
-        pairs = placed.alias("x").join(pivot, ["band", "value"]).where(apart & alike).select(*pair).distinct().select(*sides)
-        found = _confirmed(pairs, sets).where(near).select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
-        groups = stored(_joined(groups, found), "groups")
-        placed = members.join(groups, "class")
-
-    placed = placed.join(_common_shingles(sets), "class")
-    late = _links_to_groups(placed, sets.join(groups, "class"), similarity_percent)
-    groups = _joined(groups, late)
+    alike = F.least("size", "pivot_size") * 100 >= F.greatest("size", "pivot_size") * similarity_percent
+    pivots = members.groupBy("band", "value").agg(F.max(F.struct("weight", "class", "size")).alias("pivot"))
+    pivots = pivots.select("band", "value", F.col("pivot.class").alias("b"), F.col("pivot.size").alias("pivot_size"))
+    pairs = (members.join(pivots, ["band", "value"])
+             .where((F.col("class") != F.col("b")) & alike).select(F.col("class").alias("a"), "b").distinct())
+    found = _distances(pairs, sets).where(F.col("apart") <= 1 - similarity_percent / 100 + ROUNDING)
+    groups = stored(_joined(wanted.select("class", "weight", F.col("class").alias("group")), found), "groups")
+    placed = members.join(groups.select("class", "group"), "class").join(_common_shingles(sets), "class")
+    asked = _asked(placed, similarity_percent)
+    groups = _joined(groups, _links_to_groups(asked, groups, sets, similarity_percent))
     named = classes.join(groups, "class", "left").select(
         *keys, "first_id", F.coalesce("group", "class").alias("component"))
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
