@@ -83,7 +83,7 @@ def _features(width: int):
             bands = np.zeros((0, BANDS), np.uint64)
             if full:
                 rows = signatures(full, BANDS * ROWS).reshape(len(full), BANDS, ROWS).astype(np.uint64)
-                bands = np.zeros((len(full), BANDS), np.uint64)
+                bands = np.tile(np.arange(BANDS, dtype=np.uint64) << np.uint64(40), (len(full), 1))
                 for i in range(ROWS):
                     bands = mix(bands + rows[:, :, i])
             ends = np.concatenate([[0], np.cumsum(np.where(sizes > 0, BANDS, 0))]).astype(np.int32)
@@ -109,9 +109,14 @@ def _sets(width: int):
 
 
 def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """pairs of classes ``a`` and ``b``, with the Jaccard distance of their sets as ``apart``."""
+    """pairs of classes ``a`` and ``b``, with the Jaccard distance of their sets as ``apart``.
+
+    Many classes share few partners ``b``, so only the sets of those are sent to them.
+    """
+    pairs = stored(pairs, "pairs")
     one = sets.select(F.col("class").alias("a"), F.col("shingles").alias("set_a"))
-    two = sets.select(F.col("class").alias("b"), F.col("shingles").alias("set_b"))
+    two = (sets.select(F.col("class").alias("b"), F.col("shingles").alias("set_b"))
+           .join(pairs.select("b").distinct(), "b", "left_semi"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.join(one, "a").join(two, "b")
             .select(*pairs.columns, shared.alias("shared"), (F.size("set_a") + F.size("set_b")).alias("both"))
@@ -136,14 +141,14 @@ def _asked(placed: DataFrame, similarity_percent: int) -> DataFrame:
 
     placed: the members of buckets with their ``group``, ``size`` and ``common``.
     """
-    groups = placed.groupBy("band", "value", "group").agg(
+    groups = placed.groupBy("bucket", "group").agg(
         F.count("*").alias("n"), F.min("size").alias("least_size"), F.max("common").alias("most_common"))
-    main = groups.groupBy("band", "value").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups"))
-    others = groups.join(main.where("groups > 1"), ["band", "value"]).select(
-        "band", "value", F.col("group").alias("other"), "main", "least_size", "most_common")
+    main = groups.groupBy("bucket").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups"))
+    others = groups.join(main.where("groups > 1"), "bucket").select(
+        "bucket", F.col("group").alias("other"), "main", "least_size", "most_common")
     possible = (F.least("common", "most_common") * (100 + similarity_percent)
                 >= (F.col("size") + F.col("least_size")) * similarity_percent)
-    return (placed.join(others, ["band", "value"])
+    return (placed.join(others, "bucket")
             .where((F.col("group") != F.col("main")) & ((F.col("other") == F.col("main")) | (F.col("group") < F.col("other"))) & possible)
             .select("class", "group", "other").distinct())
 
@@ -205,28 +210,28 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", shingle_words: i
                      .agg(F.min("id").alias("first_id"), F.first("n_shingles").alias("size"))
                      .withColumn("class", F.monotonically_increasing_id()), "classes")
 
-    rows = classes.select(F.posexplode("bands").alias("band", "value"), "class", "size")
-    shared = rows.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1")
-    members = rows.join(shared, ["band", "value"])
-    # A class that meets many others in its buckets lies near the centre of its group.
-    weights = members.groupBy("class").agg(F.sum("n").alias("weight"))
-    members = stored(members.drop("n").join(weights, "class"), "buckets")
+    rows = classes.select(F.explode("bands").alias("bucket"), "class")
+    shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(rows.join(shared, "bucket"), "buckets")
 
-    wanted = members.select("class", "weight").distinct()
-    wanted = stored(wanted.join(classes.select("class", *keys, F.col("first_id").alias("id")), "class"), "candidates")
+    # A class that meets many others in its buckets lies near the centre of its group.
+    wanted = members.groupBy("class").agg(F.sum("n").alias("weight"))
+    wanted = stored(wanted.join(classes.select("class", "size", *keys, F.col("first_id").alias("id")), "class"), "candidates")
+    members = members.select("bucket", "class").join(wanted.select("class", "weight", "size"), "class")
     texts = source.join(wanted.select(F.col("id").alias("wanted_id")).distinct(), F.col("id").eqNullSafe(F.col("wanted_id")),
                         "left_semi").select("text")
     sets = stored(texts.mapInArrow(_sets(shingle_words), "key_a long, key_b long, shingles array<long>")
                   .join(wanted.select("class", *keys), keys).dropDuplicates(["class"]).select("class", "shingles"), "sets")
 
     alike = F.least("size", "pivot_size") * 100 >= F.greatest("size", "pivot_size") * similarity_percent
-    pivots = members.groupBy("band", "value").agg(F.max(F.struct("weight", "class", "size")).alias("pivot"))
-    pivots = pivots.select("band", "value", F.col("pivot.class").alias("b"), F.col("pivot.size").alias("pivot_size"))
-    pairs = (members.join(pivots, ["band", "value"])
+    pivots = members.groupBy("bucket").agg(F.max(F.struct("weight", "class", "size")).alias("pivot"))
+    pivots = pivots.select("bucket", F.col("pivot.class").alias("b"), F.col("pivot.size").alias("pivot_size"))
+    pairs = (members.join(pivots, "bucket")
              .where((F.col("class") != F.col("b")) & alike).select(F.col("class").alias("a"), "b").distinct())
     found = _distances(pairs, sets).where(F.col("apart") <= 1 - similarity_percent / 100 + ROUNDING)
     groups = stored(_joined(wanted.select("class", "weight", F.col("class").alias("group")), found), "groups")
-    placed = members.join(groups.select("class", "group"), "class").join(_common_shingles(sets), "class")
+    common = stored(_common_shingles(sets), "common-shingles")
+    placed = members.join(groups.select("class", "group"), "class").join(common, "class")
     asked = _asked(placed, similarity_percent)
     groups = _joined(groups, _links_to_groups(asked, groups, sets, similarity_percent))
     named = classes.join(groups, "class", "left").select(
