@@ -1,149 +1,125 @@
-"""Removal of multi-line passages that repeat across documents.
+"""Removal of passages of lines that repeat across documents.
 
-Lines are hashed, and a rolling hash over each two neighbouring lines decides
-where chunks begin and end. A boundary lies where
+A passage is a run of lines with at least so many words. All runs of all
+lengths need not be compared: every repeated passage is covered by the shortest
+passages inside it, those that end as soon as they have enough words, counted
+from each of its lines onwards and backwards. So each document yields at most
+two short passages a line, whose digests are compared across all documents. A
+part that is quoted anywhere is found everywhere, whatever stands around it.
 
-- the two lines stand together nowhere else, so a repeated passage is cut off
-  exactly from its surroundings, whatever was inserted before it;
-- the pair is rarer than a pair beside it, so a passage is also cut out of
-  documents that are repeated as a whole;
-- or the hash has a value that comes up once in CUT_EVERY pairs, so passages
-  that overlap only in part still have chunks in common.
-
-Every occurrence of a passage is thus cut alike. Chunks that occur more than
-once are compared byte by byte with their first occurrence, which stays.
+Digests have 128 bits and are made of the bytes of the lines, so equal digests
+mean equal lines.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kaiten.llm.stored import stored, table
-from kaiten.llm.words import NOT_LINE_FEED, NOT_SPACE, find_words, mix, slices
+from kaiten.llm.words import NOT_LINE_FEED, NOT_SPACE, find_words, slices
 
 #: Passages of fewer words stay, so that short set phrases are left alone.
 LEAST_WORDS = 50
-CUT_EVERY = 16
+DIGEST_BYTES = 16
 
-LINES = "document long, id {id}, numbers array<int>, words array<int>, hashes array<long>, pairs array<long>"
-CHUNKS = "document long, id {id}, first int, last int, until int, chunk long"
+PASSAGES = "document long, id {id}, first int, last int, until int, passage binary"
 REMOVED = "removed_lines"
 
 
-def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lines of each text that hold a word: number, words, hash, and hash with the next line."""
-    for batch in slices(batches, "text"):
-        lines = find_words(batch.column("text"), NOT_LINE_FEED)
-        word_starts = find_words(batch.column("text"), NOT_SPACE).starts
-        words = np.searchsorted(word_starts, lines.ends) - np.searchsorted(word_starts, lines.starts)
-        full = words > 0
-        feeds = np.concatenate([[0], np.cumsum(~NOT_LINE_FEED[lines.data])])
-        text = lines.text_of()
-        begin = np.concatenate([[0], np.cumsum(np.diff(_text_ends(batch.column("text"))))]).astype(np.int64)
-        numbers = feeds[lines.starts] - feeds[begin[text]]
-        hashes = lines.hashes(lower=False)[full]
-        text, numbers, words = text[full], numbers[full], words[full]
-        pairs = mix(hashes[:-1] * np.uint64(3) + hashes[1:]) if len(hashes) else hashes
-        together = np.diff(text) == 0
-        ends = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
-        pair_ends = np.searchsorted(text[:-1][together], np.arange(batch.num_rows + 1)).astype(np.int32)
-        lists = lambda at, values, kind: pa.ListArray.from_arrays(pa.array(at), pa.array(values.astype(kind)))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("document"), batch.column("id"), lists(ends, numbers, np.int32), lists(ends, words, np.int32),
-             lists(ends, hashes.view(np.int64), np.int64), lists(pair_ends, pairs[together].view(np.int64), np.int64)],
-            names=["document", "id", "numbers", "words", "hashes", "pairs"])
-
-
-def _text_ends(texts: pa.Array) -> np.ndarray:
-    sizes = pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-    return np.concatenate([[0], np.cumsum(sizes)])
-
-
-def cut_lines(pairs: np.ndarray, times: np.ndarray, words: np.ndarray, least_words: int) -> list[tuple[int, int, bool]]:
-    """Chunks inside the repeated passages of one document: first and last line, and whether the passage goes on.
+def shortest_passages(words: np.ndarray, text: np.ndarray, least_words: int, least_lines: int) -> tuple[np.ndarray, np.ndarray]:
+    """First line and line behind the last of the shortest passages from each line onwards and backwards.
 
-    pairs: the rolling hash of each line with the next; times: how often each
-    pair occurs in all documents; words: words of each line.
+    words: words of each line, at least one; text: the number of the text that each line belongs to, ascending.
     """
-    known = np.concatenate([[0], np.where(times > 1, times, 0), [0]])
-    beside = np.maximum(known[:-2], known[2:])
-    cut = (known[1:-1] < beside) | (pairs.view(np.uint64) % np.uint64(CUT_EVERY) == 0)
+    n = len(words)
     total = np.concatenate([[0], np.cumsum(words)])
-    edge = np.diff((times > 1).astype(np.int8), prepend=0, append=0)
-    chunks = []
-    for a, b in zip(np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)):
-        if total[b + 1] - total[a] >= least_words:
-            ends = [*(a + np.flatnonzero(cut[a:b])), b]
-            chunks += [(int(s), int(e), bool(e < b)) for s, e in zip([a, *(x + 1 for x in ends[:-1])], ends)]
-    return chunks
+    lines = np.arange(n)
+    end = np.maximum(np.searchsorted(total, total[:-1] + least_words), lines + least_lines)
+    start = np.minimum(np.searchsorted(total, total[1:] - least_words, "right") - 1, lines + 1 - least_lines)
+    onwards = end <= np.searchsorted(text, text, "right")
+    backwards = start >= np.searchsorted(text, text)
+    both = np.unique(np.concatenate([lines[onwards] * (n + 1) + end[onwards], start[backwards] * (n + 1) + lines[backwards] + 1]))
+    return both // (n + 1), both % (n + 1)
 
 
-def _cut(least_words: int):
+def _digests(data: memoryview, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    return [blake2b(data[a:b], digest_size=DIGEST_BYTES).digest() for a, b in zip(starts.tolist(), ends.tolist())]
+
+
+def _passages(least_words: int, least_lines: int):
+    """The shortest passages of each text: line numbers and a digest of the lines that hold a word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            columns = [batch.column(c) for c in ("document", "id", "numbers", "words", "hashes", "pairs", "found")]
-            for document, own_id, numbers, words, hashes, pairs, found in zip(*columns):
-                pairs, hashes = pairs.values.to_numpy(), hashes.values.to_numpy().view(np.uint64)
-                times = np.ones(len(pairs), np.int64)
-                found = found.values
-                times[found.field("at").to_numpy()] = found.field("times").to_numpy()
-                for first, last, more in cut_lines(pairs, times, words.values.to_numpy(), least_words):
-                    order = np.arange(last - first + 1, dtype=np.uint64)
-                    value = mix(hashes[first:last + 1] + mix(order)).sum(dtype=np.uint64).astype(np.int64)
-                    # Blank lines up to the passage's next chunk go with this one.
-                    until = numbers[last + 1].as_py() - 1 if more else numbers[last].as_py()
-                    out.append((document, own_id, numbers[first].as_py(), numbers[last].as_py(), until, int(value)))
-            names = ["document", "id", "first", "last", "until", "chunk"]
-            kinds = [pa.int64(), batch.schema.field("id").type, pa.int32(), pa.int32(), pa.int32(), pa.int64()]
+        for batch in slices(batches, "text"):
+            lines = find_words(batch.column("text"), NOT_LINE_FEED)
+            word_starts = find_words(batch.column("text"), NOT_SPACE).starts
+            words = np.searchsorted(word_starts, lines.ends) - np.searchsorted(word_starts, lines.starts)
+            full = words > 0
+            feeds = np.concatenate([[0], np.cumsum(~NOT_LINE_FEED[lines.data])])
+            text = lines.text_of()
+            numbers = (feeds[lines.starts] - feeds[_text_ends(batch.column("text"))[text]])[full]
+            text = text[full]
+            starts, ends = shortest_passages(words[full], text, least_words, least_lines)
+            of_lines = memoryview(b"".join(_digests(memoryview(lines.data), lines.starts[full], lines.ends[full])))
+            # Blank lines up to the text's next line go with a passage if that line goes too.
+            until = numbers.copy()
+            until[:-1] = np.where(text[1:] == text[:-1], numbers[1:] - 1, numbers[:-1])
+            own = pa.array(text[starts])
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r[i].as_py() if i < 2 else r[i] for r in out], kind) for i, kind in enumerate(kinds)], names=names)
+                [batch.column("document").take(own), batch.column("id").take(own),
+                 *(pa.array(x.astype(np.int32)) for x in (numbers[starts], numbers[ends - 1], until[ends - 1])),
+                 pa.array(_digests(of_lines, starts * DIGEST_BYTES, ends * DIGEST_BYTES), pa.binary())],
+                names=["document", "id", "first", "last", "until", "passage"])
 
     return run
 
 
-def repeated_chunks(docs: DataFrame, id_column: str = "doc_id", least_words: int = LEAST_WORDS) -> DataFrame:
+def _text_ends(texts: pa.Array) -> np.ndarray:
+    sizes = pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+
+
+def repeated_passages(docs: DataFrame, id_column: str = "doc_id", least_words: int = LEAST_WORDS, least_lines: int = 2) -> DataFrame:
     """Line ranges to remove: columns ``document`` (a key of id and text), ``first`` and ``last`` line, from 0."""
     source = docs.select(F.xxhash64(id_column, "text").alias("document"), F.col(id_column).alias("id"), "text")
     kind = source.schema["id"].dataType.simpleString()
-    lines = stored(source.where("text is not null").mapInArrow(_lines, LINES.format(id=kind))
-                   .where(F.size("pairs") > 0).dropDuplicates(["document"]), "lines")
-    pairs = lines.select("document", F.posexplode("pairs").alias("at", "pair"))
-    often = pairs.groupBy("pair").agg(F.count("*").alias("times")).where("times > 1")
-    found = pairs.join(often, "pair").groupBy("document").agg(F.collect_list(F.struct("at", "times")).alias("found"))
-    chunks = stored(lines.join(found, "document").mapInArrow(_cut(least_words), CHUNKS.format(id=kind)), "chunks")
-
-    place = F.struct("id", "document", "first")
-    firsts = (chunks.groupBy("chunk").agg(F.min(place).alias("kept"), F.count("*").alias("places")).where("places > 1"))
-    again = chunks.join(firsts, "chunk").withColumn("stays", place == F.col("kept"))
-    wanted = again.groupBy("document").agg(F.collect_list(F.struct("chunk", "first", "last", "until", "stays")).alias("own"))
-    bytes_of = F.array_join(F.slice("line", F.col("own.first") + 1, F.col("own.last") - F.col("own.first") + 1), "\n")
-    texts = stored(source.select("document", "text").dropDuplicates(["document"]).join(wanted, "document")
-                   .select("document", F.split("text", "\n").alias("line"), F.explode("own").alias("own"))
-                   .select("document", "own.*", bytes_of.alias("bytes")), "chunk-texts")
-    kept = texts.where("stays").select("chunk", F.col("bytes").alias("kept_bytes"))
-    return texts.where("not stays").join(kept, "chunk").where("bytes = kept_bytes").select("document", "first", F.col("until").alias("last"))
-
-
-def without_repeated_passages(docs: DataFrame, id_column: str = "doc_id", least_words: int = LEAST_WORDS) -> DataFrame:
+    passages = stored(source.where("text is not null").mapInArrow(_passages(least_words, least_lines), PASSAGES.format(id=kind)),
+                      "passages")
+    place = F.struct("id", "document", "first", "last")
+    kept = stored(passages.groupBy("passage").agg(F.min(place).alias("kept"), F.max(place).alias("latest"))
+                  .where("kept != latest").select("passage", "kept.document", "kept.last"), "repeated-passages")
+    kept = kept.toDF("passage", "kept_document", "kept_last")
+    # A passage that overlaps its own first occurrence is part of what stays.
+    gone = (passages.join(kept, "passage").where("document != kept_document or first > kept_last")
+            .select("document", "first", "last", "until").distinct())
+    before = Window.partitionBy("document").orderBy("first", "last")
+    reach = F.max("until").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    apart = gone.withColumn("apart", F.when(F.col("first") <= reach + 1, 0).otherwise(1))
+    return (apart.withColumn("range", F.sum("apart").over(before.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("document", "range").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("range"))
+
+
+def without_repeated_passages(docs: DataFrame, id_column: str = "doc_id", least_words: int = LEAST_WORDS,
+                              least_lines: int = 2) -> DataFrame:
     """docs with every repeated passage cut from its ``text`` but for its first occurrence.
 
-    A passage is a run of two or more lines with ``least_words`` words or more
-    that occurs elsewhere, in another document or the same. Its first occurrence
-    is that with the smallest id (null before others), then the first line.
+    A passage is a run of ``least_lines`` lines or more with ``least_words`` words
+    or more that occurs elsewhere, in another document or the same. Its first
+    occurrence is that with the smallest id (null before others), then the first
+    line. A line goes if any such passage that it belongs to came before.
     Returns all columns of docs and ``removed_lines``, the removed ranges as
     (first, last) line numbers from 0; a column of that name is replaced.
 
     Null, empty and blank texts come back as they are. Lines without a word are
-    passed over when lines are compared, and go if they stand inside a removed
-    range. Rows that share id and text count as one document.
+    passed over when lines are compared, and go if they stand between removed
+    lines. Rows that share id and text count as one document.
     """
-    gone = repeated_chunks(docs, id_column, least_words)
+    gone = repeated_passages(docs, id_column, least_words, least_lines)
     plan = gone.groupBy("document").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("ranges"))
     columns = [c for c in docs.columns if c != REMOVED]
     rows = docs.select(F.struct(*columns).alias("row"), F.xxhash64(id_column, "text").alias("document"))

@@ -1,3 +1,5 @@
+import random
+
 from kaiten.llm.line_chunks import documents_without_passages, without_repeated_passages
 
 
@@ -49,3 +51,39 @@ def test_odd_rows_come_back_unchanged(spark, odd_texts):
 
 def test_query_covers_every_document(spark, sf0001):
     assert documents_without_passages(spark, sf0001).count() == spark.read.parquet(f"{sf0001}/documents.parquet").count()
+
+
+def test_parts_quoted_on_their_own(spark, prose):
+    whole, own = lines(prose, 1, 6, 20), lines(prose, 2, 2)
+    docs = [(1, "\n".join(whole)), (2, "\n".join([own[0], *whole[:3]])), (3, "\n".join([*whole[2:], own[1]]))]
+    out = cleaned(spark, docs)
+    assert [out[i][0] for i in (1, 2, 3)] == [docs[0][1], *own]
+
+
+def brute_force(docs, least_words, least_lines):
+    """Numbers of the lines that belong to any run found before, without overlap, and of blank lines between them."""
+    runs, gone = {}, {i: set() for i, _ in docs}
+    for i, text in sorted(docs):
+        full = [(n, line) for n, line in enumerate(text.split("\n")) if line.strip()]
+        for a in range(len(full)):
+            for b in range(a + least_lines, len(full) + 1):
+                run = tuple(line for _, line in full[a:b])
+                if sum(len(line.split()) for line in run) >= least_words:
+                    first, last = runs.setdefault(run, (i, full[b - 1][0]))
+                    if first != i or full[a][0] > last:
+                        gone[i].update(range(full[a][0], full[b - 1][0] + 1))
+        for (m, _), (n, _) in zip(full, full[1:]):
+            if {m, n} <= gone[i]:
+                gone[i].update(range(m, n))
+    return gone
+
+
+def test_random_lines_match_brute_force(spark):
+    rng = random.Random(5)
+    known = ["a", "b c", "d e f", "g h i j k", "", " "]
+    docs = [(i, "\n".join(rng.choice(known) for _ in range(rng.randrange(1, 25)))) for i in range(60)]
+    for least_lines in (1, 2, 3):
+        gone = brute_force(docs, 9, least_lines)
+        assert sum(map(len, gone.values())) > 50
+        for i, (_, ranges) in cleaned(spark, docs, least_words=9, least_lines=least_lines).items():
+            assert {n for a, b in ranges for n in range(a, b + 1)} == gone[i], i
