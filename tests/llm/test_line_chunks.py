@@ -60,6 +60,13 @@ def test_parts_quoted_on_their_own(spark, prose):
     assert [out[i][0] for i in (1, 2, 3)] == [docs[0][1], *own]
 
 
+def test_first_occurrence_with_other_blank_lines(spark, prose):
+    passage = lines(prose, 1, 6)
+    docs = [(1, "\n".join([*passage[:3], "", *passage[3:]])), (2, "\n".join([*passage, "end"])), (3, "\n".join(["start", *passage]))]
+    out = cleaned(spark, docs)
+    assert [out[i][0] for i in (1, 2, 3)] == [docs[0][1], "end", "start"]
+
+
 def brute_force(docs, least_words, least_lines):
     """Numbers of the lines that belong to any run found before, without overlap, and of blank lines between them."""
     runs, gone = {}, {i: set() for i, _ in docs}
