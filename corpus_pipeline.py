@@ -26,8 +26,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Passages that repeat stay only where they come first; documents left without text go."""
-    cut = without_repeated_passages(docs)
+    """Passages that repeat stay only where they come first, also single long lines; documents left without text go."""
+    cut = without_repeated_passages(docs, least_lines=1)
     return (cut.where((F.size(REMOVED) == 0) | (F.trim("text") != ""))
             .withColumn("n_chars", F.when(F.size(REMOVED) == 0, F.col("n_chars")).otherwise(F.length("text")))
             .select(*docs.columns))

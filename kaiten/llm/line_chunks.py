@@ -132,5 +132,5 @@ def without_repeated_passages(docs: DataFrame, id_column: str = "doc_id", least_
 
 
 def documents_without_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with repeated passages removed, and which lines went."""
-    return without_repeated_passages(table(spark, folder, "documents").select("doc_id", "text"))
+    """All documents with repeated passages removed, also those of one long line, and which lines went."""
+    return without_repeated_passages(table(spark, folder, "documents").select("doc_id", "text"), least_lines=1)

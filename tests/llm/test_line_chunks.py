@@ -67,6 +67,14 @@ def test_first_occurrence_with_other_blank_lines(spark, prose):
     assert [out[i][0] for i in (1, 2, 3)] == [docs[0][1], "end", "start"]
 
 
+def test_query_takes_single_long_lines(spark, prose, tmp_path):
+    line = prose(1, 80)
+    docs = [(1, line), (2, line), (3, f"start\n{line}\nend"), (4, prose(2, 80))]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    out = {r.doc_id: r.text for r in documents_without_passages(spark, str(tmp_path)).collect()}
+    assert out == {1: line, 2: "", 3: "start\nend", 4: docs[3][1]}
+
+
 def brute_force(docs, least_words, least_lines):
     """Numbers of the lines that belong to any run found before, without overlap, and of blank lines between them."""
     runs, gone = {}, {i: set() for i, _ in docs}
