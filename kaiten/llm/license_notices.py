@@ -1,8 +1,8 @@
 """License notices in texts, also where a few letters differ.
 
 A notice that stands in a text with at most k edits has at least one of any
-k + 1 separate pieces of it unharmed. So exact search for k + 1 words of each
-notice finds all candidates, and only the text around them goes to the regex
+k + 1 separate pieces of it unharmed. So exact search for k + 1 words, or parts
+of long words, of each notice finds all candidates, and only the text around them goes to the regex
 library's matching with bounded errors, which confirms the notice and gives its
 place and its edits.
 """
@@ -43,7 +43,7 @@ NOTICES = {
 }
 #: One edit is allowed for this many letters of a notice.
 LETTERS_PER_EDIT = 12
-#: Shorter words are too common to serve as seeds; a notice allows fewer edits than it has seeds.
+#: Shorter words and parts of words are too common to serve as seeds; a notice allows fewer edits than it has seeds.
 SEED_LETTERS = 5
 
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if LETTERS_DIGITS[c] else 32 for c in range(256))
@@ -52,12 +52,16 @@ FOUND = ("n_words long, n_base long, first_word long, last_word long, base_label
 
 
 class Notice:
-    """One notice: its fuzzy pattern and the k + 1 longest words as exact seeds."""
+    """One notice: its fuzzy pattern and k + 1 long words as exact seeds, halved where they are too few."""
 
     def __init__(self, words: str, label: str):
         self.label, self.letters = label, len(words)
         seeds = sorted((w for w in words.split() if len(w) >= SEED_LETTERS), key=len, reverse=True)
-        self.edits = min(len(words) // LETTERS_PER_EDIT, len(seeds) - 1)
+        wanted = len(words) // LETTERS_PER_EDIT
+        while len(seeds) <= wanted and seeds and len(seeds[0]) >= 2 * SEED_LETTERS:
+            word, half = seeds[0], len(seeds[0]) // 2
+            seeds = sorted([*seeds[1:], word[:half], word[half:]], key=len, reverse=True)
+        self.edits = min(wanted, len(seeds) - 1)
         self.seeds = seeds[:self.edits + 1]
         self.pattern = regex.compile(f"(?b)(?:{words.replace(' ', ' +')}){{e<={self.edits}}}".encode())
 

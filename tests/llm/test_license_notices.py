@@ -1,6 +1,6 @@
 import re
 
-from kaiten.llm.license_notices import NOTICES, PHRASES, Notice, document_licenses, find_licenses
+from kaiten.llm.license_notices import LETTERS_PER_EDIT, NOTICES, PHRASES, Notice, document_licenses, find_licenses
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -26,6 +26,7 @@ def test_notices_with_edits(spark, prose):
     texts = {
         "apache-2.0": "Licenced under the Apache License, Version 2.0.",
         "mit": "Permission is herby granted, free of charg",
+        "reserved": "No part of this publicaton may be reproducd",
         "public-domain": "dedicated to the\npublic  domian",
         "": "The license under which the public may use version 2 is not named.",
     }
@@ -40,7 +41,7 @@ def test_notices_with_edits(spark, prose):
 def test_every_notice_has_more_seeds_than_edits():
     for words, label in NOTICES.items():
         notice = Notice(words, label)
-        assert len(notice.seeds) == notice.edits + 1
+        assert len(notice.seeds) == notice.edits + 1 == len(words) // LETTERS_PER_EDIT + 1
         assert list(notice.search(words.encode(), [0]))[0] == (0, len(words), 0)
 
 
