@@ -63,7 +63,8 @@ class Notice:
             seeds = sorted([*seeds[1:], word[:half], word[half:]], key=len, reverse=True)
         self.edits = min(wanted, len(seeds) - 1)
         self.seeds = seeds[:self.edits + 1]
-        self.pattern = regex.compile(f"(?b)(?:{words.replace(' ', ' +')}){{e<={self.edits}}}".encode())
+        pattern = f"(?:{words.replace(' ', ' +')}){{e<={self.edits}}}"
+        self.pattern, self.best = regex.compile(pattern.encode()), regex.compile(f"(?b){pattern}".encode())
 
     def search(self, text: bytes, places: list[int]) -> Iterator[tuple[int, int, int]]:
         """(start, end, edits) around the places where a seed stands; twice the notice's length leaves room for blanks."""
@@ -75,8 +76,12 @@ class Notice:
             while begin and places[begin] - places[begin - 1] <= reach:
                 begin -= 1
             start = max(done, places[begin] - reach)
-            for m in self.pattern.finditer(text, start, min(len(text), at + reach)):
+            end = min(len(text), at + reach)
+            while m := self.pattern.search(text, start, end):
+                # The first place comes with needless edits; half a notice more leaves no room for the next place.
+                m = self.best.search(text, m.start(), min(end, m.end() + self.letters // 2))
                 yield m.start(), m.end(), sum(m.fuzzy_counts)
+                start = m.end()
             done = at
 
 

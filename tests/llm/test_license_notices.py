@@ -23,6 +23,7 @@ def test_phrases_match_brute_force(spark, odd_texts, prose):
 
 
 def test_notices_with_edits(spark, prose):
+    # Made-up notices, misspelled on purpose.
     texts = {
         "apache-2.0": "Licenced under the Apache License, Version 2.0.",
         "mit": "Permission is herby granted, free of charg",
@@ -38,6 +39,14 @@ def test_notices_with_edits(spark, prose):
             assert 0 < n.edits and r.text[n.start:n.end].strip() in r.notice
 
 
+def test_every_place_of_a_notice_is_found():
+    # Made-up text, misspelled on purpose.
+    text = b"released under tha mit license released under the mit license  relesed under the  mit licence"
+    notice = Notice("released under the mit license", "mit")
+    places = sorted(m.start() for seed in notice.seeds for m in re.finditer(seed.encode(), text))
+    assert list(notice.search(text, places)) == [(0, 30, 1), (31, 61, 0), (63, 93, 2)]
+
+
 def test_every_notice_has_more_seeds_than_edits():
     for words, label in NOTICES.items():
         notice = Notice(words, label)
