@@ -88,9 +88,9 @@ def _features(width: int):
                     bands = mix(bands + rows[:, :, i])
             ends = np.concatenate([[0], np.cumsum(np.where(sizes > 0, BANDS, 0))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), *map(pa.array, _digest(sets)),
+                [batch.column("document"), batch.column("id"), pa.array(sizes, pa.int64()), *map(pa.array, _digest(sets)),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.view(np.int64).ravel()))],
-                names=["id", "n_shingles", "key_a", "key_b", "bands"])
+                names=["document", "id", "n_shingles", "key_a", "key_b", "bands"])
 
     return run
 
@@ -186,24 +186,12 @@ def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
             .select("class", "weight", F.coalesce("component", "group").alias("group")))
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", shingle_words: int = SHINGLE_WORDS,
-                    similarity_percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """The group of near-duplicates that each document belongs to.
-
-    docs: an id column and ``text``; other columns are not read. Two documents
-    are linked when their shingle sets share at least ``similarity_percent`` of
-    their union, and groups are the connected components. Returns the id column,
-    ``n_shingles``, ``component_id`` (the smallest id of the group) and ``kept``
-    (whether the document is the one that stands for its group).
-
-    A null, empty or blank text has no shingles, is linked with nothing and is
-    kept. A row without an id is kept and lends its group no id. Rows that share
-    an id and a text are kept or dropped together.
-    """
-    source = docs.select(F.col(id_column).alias("id"), "text")
+def _grouped(docs: DataFrame, id_column: str, shingle_words: int, similarity_percent: int) -> DataFrame:
+    """``document`` (a key of id and text), ``id``, ``n_shingles``, ``component`` (null without shingles) and its smallest id."""
+    source = docs.select(F.xxhash64(id_column, "text").alias("document"), F.col(id_column).alias("id"), "text")
     kind = source.schema["id"].dataType.simpleString()
     features = stored(source.mapInArrow(
-        _features(shingle_words), f"id {kind}, n_shingles long, key_a long, key_b long, bands array<long>"), "minhash")
+        _features(shingle_words), f"document long, id {kind}, n_shingles long, key_a long, key_b long, bands array<long>"), "minhash")
     keys = ["key_a", "key_b"]
     # Equal sets form one class; from here on a class counts once, however many copies it has.
     classes = stored(features.where("n_shingles > 0").groupBy(*keys, "bands")
@@ -237,16 +225,43 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", shingle_words: i
     named = classes.join(groups, "class", "left").select(
         *keys, "first_id", F.coalesce("group", "class").alias("component"))
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = named.join(names, "component").select(*keys, "component_id")
-    return (features.drop("bands").join(named, keys, "left")
+    named = named.join(names, "component").select(*keys, "component", "component_id")
+    return features.drop("bands").join(named, keys, "left").drop(*keys)
+
+
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", shingle_words: int = SHINGLE_WORDS,
+                    similarity_percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """The group of near-duplicates that each document belongs to.
+
+    docs: an id column and ``text``; other columns are not read. Two documents
+    are linked when their shingle sets share at least ``similarity_percent`` of
+    their union, and groups are the connected components. Returns the id column,
+    ``n_shingles``, ``component_id`` (the smallest id of the group) and ``kept``
+    (whether the document is the one that stands for its group).
+
+    A null, empty or blank text has no shingles, is linked with nothing and is
+    kept. A row without an id is kept and lends its group no id. Rows that share
+    an id and a text are kept or dropped together.
+    """
+    return (_grouped(docs, id_column, shingle_words, similarity_percent)
             .select(F.col("id").alias(id_column), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
             .withColumn("kept", F.col(id_column).isNull() | F.col(id_column).eqNullSafe(F.col("component_id"))))
 
 
-def one_of_each(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """docs without the documents that repeat or nearly repeat another one, with all columns."""
-    gone = near_duplicates(docs, id_column, **options).where("not kept").select(id_column)
-    return docs.join(gone, id_column, "left_anti").select(*docs.columns)
+def one_of_each(docs: DataFrame, id_column: str = "doc_id", shingle_words: int = SHINGLE_WORDS,
+                similarity_percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """docs without the documents that repeat or nearly repeat another one, with all columns.
+
+    Of each group the document with the smallest id stays, one without an id only
+    if no other has one. Of rows that share id and text, one stays. Other rows
+    that share an id are judged each by its own text.
+    """
+    grouped = stored(_grouped(docs, id_column, shingle_words, similarity_percent).where("component is not null")
+                     .select("component", "document", "id"), "grouped")
+    first = grouped.groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", "document")).alias("first"))
+    gone = grouped.select("document").join(first.select("first.document"), "document", "left_anti").distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(id_column, "text").alias("document"))
+    return rows.join(gone, "document", "left_anti").dropDuplicates(["document"]).select("row.*")
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

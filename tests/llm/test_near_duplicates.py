@@ -60,6 +60,13 @@ def test_one_document_of_each_group_stays(spark, prose, odd_texts):
     assert sorted(r.doc_id for r in one_of_each(frame).collect()) == [r[0] for r in brute_force(docs, 5) if r[3]]
 
 
+def test_shared_and_missing_ids(spark, prose):
+    a, b, c = (prose(i, 60) for i in range(3))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, c), (None, "x y"), (None, "x y")]
+    out = one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, out.collect()), key=str) == sorted([(1, a), (2, b), (3, c), (None, "x y")], key=str)
+
+
 def test_null_ids_repeated_rows_and_empty_tables(spark):
     rows = [(None, "a b c d"), (4, "a b c d"), (4, "a b c d"), (7, "a b c d"), (None, None)]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
