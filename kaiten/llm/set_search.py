@@ -39,7 +39,9 @@ while BANDS[-1] < 1 << 40:
 #: So many parts more than needed, as equal parts may be empty in both sets.
 SPARE = 1
 #: A block holds about so many shingles.
-BLOCK = 200_000
+BLOCK = 100_000
+#: Bits of the filter by which rows are left out before a join, in words of 64: a broadcast of at most 2**18 rows, however many ids there are.
+FILTER_BITS = 1 << 24
 #: What a binary search in a long list costs against one step of a merge, by which the lists are divided.
 PROBE = 0.0085
 
@@ -216,6 +218,22 @@ def _across_blocks(groups: DataFrame, sets: DataFrame, similarity_percent: int)
     return groups
 
 
+def _rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is one of ``ids.id``, so that few others are shuffled with their texts.
+
+    The ids set bits of a filter of fixed size. Rows without their bit go at once;
+    the join on the ids themselves decides about the rest.
+    """
+    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    bits = F.shiftright(bit, 6).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {FILTER_BITS}) % 64 as int))").alias("bit")
+    ids = ids.select("id").distinct()
+    held = ids.select(*bits).groupBy("word").agg(F.bit_or("bit").alias("held"))
+    likely = rows.select("*", *bits).join(F.broadcast(held), "word").where(F.col("held").bitwiseAND(F.col("bit")) != 0)
+    wanted = ids.withColumnRenamed("id", "wanted")
+    # An inner join, as Spark would make a semi-join before the filter.
+    return likely.join(wanted, F.col("id").eqNullSafe(F.col("wanted"))).select(*rows.columns)
+
+
 def _classes(features: DataFrame) -> DataFrame:
     """Equal sets form one class; from here on a class counts once, however many copies it has."""
     return stored(features.where("n_shingles > 0").groupBy("key_a", "key_b", "parts")
@@ -256,7 +274,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", shingle_words:
     near = near.join(filled, "place").withColumn("place", place).withColumn(
         "block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
 
-    texts = source.join(near.select(F.col("first_id").alias("wanted")).distinct(), F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
+    texts = _rows_with_ids(source, near.select(F.col("first_id").alias("id")))
     sets = texts.select("text").mapInArrow(_sets(shingle_words), "key_a long, key_b long, shingles array<long>")
     sets = stored(sets.dropDuplicates(["key_a", "key_b"]).join(near, ["key_a", "key_b"])
                   .select("class", "place", "block", "blocks", "weight", "shingles"), "sets")
