@@ -5,9 +5,9 @@ DataFrame of one dataset or report. ``as_of`` fixes the audit clock; by
 default it is the session's ``kaiten.as_of`` setting or the end of the
 exported calendar, so reruns give identical results.
 
-Silver datasets are stored as named tables (``named_table(spark, "silver",
-"dim_stores").current()`` reads one back) and the stored rows are returned. Gold
-reports are published as temporary views under their names.
+Silver datasets are stored and published under their names (``silver.dim_stores``, see
+``kaiten.sources.catalogue``), and the stored rows are returned. ``warehouse_full_refresh``
+publishes all layers at once; a single report is a temporary view of its session.
 """
 
 from __future__ import annotations
@@ -34,8 +34,10 @@ from kaiten.schemas import EXPORTS as _EXPORTS
 from kaiten.plans.warehouse import Warehouse
 from kaiten.session import run_folder
 from kaiten.sources import csv_landing as _csv
+from kaiten.plans import audit as _audit
+from kaiten.sources import catalogue as _cat
+from kaiten.sources.exports import export_state as _export_state
 from kaiten.sources.exports import landing_manifest as _manifest
-from kaiten.sources.tables import named_table, publish_folder
 from kaiten.streaming import jobs as _stream
 
 
@@ -44,7 +46,7 @@ def _wh(spark: SparkSession, source_dir: str, as_of: dt.datetime | None) -> Ware
 
 
 def _silver(spark: SparkSession, source_dir: str, as_of: dt.datetime | None, name: str) -> DataFrame:
-    return named_table(spark, "silver", name).commit(_wh(spark, source_dir, as_of).silver(name))
+    return _cat.replace(_wh(spark, source_dir, as_of).silver(name), f"silver.{name}")
 
 
 def _published(report: DataFrame, name: str) -> DataFrame:
@@ -323,7 +325,7 @@ def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_reject_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the rows that the load rejects as ``quarantine.rejected_rows`` and return them."""
     rejected = _q.load_reject_quarantine(_wh(spark, source_dir, None).tagged, _EXPORTS)
-    return named_table(spark, "quarantine", "rejected_rows").commit(rejected)
+    return _cat.replace(rejected, "quarantine.rejected_rows")
 
 
 # -- sketches, samples and baskets ----------------------------------------------
@@ -356,10 +358,10 @@ def product_pair_recommendations(spark: SparkSession, source_dir: str, min_suppo
 # -- loads, refreshes and incremental maintenance ---------------------------------
 
 def bronze_load_exports(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the exports into bronze tables, published as folder ``bronze``; report counts per table."""
+    """Load the exports into bronze tables, published as ``bronze.<export>``; report counts per table."""
     folder = run_folder(spark, "bronze_load_exports")
     counts = _pipe.load_bronze(spark, source_dir, folder)
-    publish_folder(spark, "bronze", folder)
+    _cat.publish(spark, _pipe.bronze_names(folder, _pipe.delivered(spark, source_dir)))
     return counts
 
 
@@ -377,23 +379,19 @@ def csv_landing_load(spark: SparkSession, source_dir: str) -> DataFrame:
         _csv.write_csv_export(wh.raw(t), landed)
         tagged = _csv.load_csv_export(spark, landed, t)
         _pipe.write_tagged(tagged, folder, t)
+    _cat.publish(spark, _pipe.bronze_names(folder))
     return _pipe.bronze_counts(spark, folder).select("table_name", "rows_loaded", "rows_rejected")
 
 
-def bronze_ledger_two_part_append(spark: SparkSession, source_dir: str,
-                                  split: dt.date = dt.date(2024, 7, 1)) -> DataFrame:
-    """Load the ledger delivered as two files (before / from ``split``) into one bronze table."""
-    raw = _wh(spark, source_dir, None).raw("inventory_ledger")
-    d = F.col("transaction_date")
-    parts = [raw.where(d < F.lit(split)), raw.where(~(d < F.lit(split)) | d.isNull())]
-    return _pipe.ledger_two_part_append(spark, parts, run_folder(spark, "bronze_ledger_two_part_append"))
+def _publish_warehouse(spark: SparkSession, source_dir: str, folder: str) -> None:
+    _cat.publish(spark, _pipe.warehouse_names(spark, source_dir, folder), _export_state(spark, source_dir, _EXPORTS))
 
 
 def warehouse_full_refresh(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Rebuild bronze, silver and gold, published as folder ``warehouse`` once complete; one row per dataset."""
+    """Rebuild bronze, silver and gold and publish all of them once complete; one row per dataset."""
     folder = run_folder(spark, "warehouse")
     report = _pipe.full_refresh(spark, source_dir, folder, as_of)
-    publish_folder(spark, "warehouse", folder)
+    _publish_warehouse(spark, source_dir, folder)
     return report
 
 
@@ -403,14 +401,26 @@ def refresh_rerun_after_stop(spark: SparkSession, source_dir: str, as_of: dt.dat
     as_of = as_of or _wh(spark, source_dir, None).as_of
     folder = run_folder(spark, "warehouse")
     report = _pipe.rerun_after_stop(spark, source_dir, folder, as_of, stop_after)
-    publish_folder(spark, "warehouse", folder)
+    _publish_warehouse(spark, source_dir, folder)
     return report
 
 
+def published_warehouse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check that the published tables and reports agree, reading each by its name.
+
+    If the published warehouse was built from other exports, or none is there, these
+    exports are refreshed first.
+    """
+    report = _cat.published(spark).get("gold.tot_rev_prf_view")
+    if report is None or report["origin"] != _export_state(spark, source_dir, _EXPORTS):
+        warehouse_full_refresh(spark, source_dir)
+    return _audit.published_warehouse_audit(spark)
+
+
 def store_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store every version of each store as ``silver.store_history`` and return it."""
     history = _inc.store_history_scd2(_wh(spark, source_dir, None).bronze("stores"))
-    return named_table(spark, "silver", "store_history").commit(history)
+    return _cat.replace(history, "silver.store_history")
 
 
 def dim_upsert_merge(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:

@@ -26,11 +26,12 @@ REASON = "_reject_reason"
 
 
 def tag_rows(raw: DataFrame, table: str, tokens: tuple[str, ...] = DEFAULT_NULL_TOKENS,
-             prior_reason: Column | None = None, parse_json: bool = True) -> DataFrame:
+             prior_reason: Column | None = None, parse_json: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """The export with load rules applied and a ``_reject_reason`` column (NULL = loads).
 
     ``prior_reason`` is a reason found earlier (e.g. by a file reader); it wins.
-    With ``parse_json=False`` JSON columns are validated but kept as text.
+    With ``parse_json=False`` JSON columns are validated but kept as text. Columns in
+    ``keep`` are passed on as they are.
     """
     # A repeated key is valid JSON; its last value counts.
     raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -59,12 +60,16 @@ def tag_rows(raw: DataFrame, table: str, tokens: tuple[str, ...] = DEFAULT_NULL_
     if prior_reason is not None:
         checks.insert(0, prior_reason)
     reason = F.coalesce(*checks) if len(checks) > 1 else (checks[0] if checks else F.lit(None))
-    return raw.select(*cols, reason.cast("string").alias(REASON))
+    return raw.select(*cols, *keep, reason.cast("string").alias(REASON))
 
 
 def bronze_form(raw: DataFrame, table: str, tokens: tuple[str, ...] = DEFAULT_NULL_TOKENS) -> DataFrame:
     """The rows of the export that load, typed as the bronze table."""
-    return tag_rows(raw, table, tokens).where(F.col(REASON).isNull()).drop(REASON)
+    return loaded_rows(tag_rows(raw, table, tokens))
+
+
+def loaded_rows(tagged: DataFrame) -> DataFrame:
+    return tagged.where(F.col(REASON).isNull()).drop(REASON)
 
 
 def first_value_text(df: DataFrame, table: str) -> Column:

@@ -2,14 +2,14 @@
 
 Layout under the target folder::
 
-    bronze/<export>/_load_status=loaded|rejected/   typed rows, rejects kept apart
-    silver/<dataset>/                               dimensions and facts
-    gold/<report>/                                  the nine reports, materialized
-
-Every dataset is replaced with one overwrite and committed with a ``_SUCCESS``
-marker, so an interrupted run leaves no table that a reader would take as
-complete, and a rerun with the same ``as_of`` ends in the same state as one
-uninterrupted run.
+    bronze/<export>/     typed rows; rejected ones carry their reason and are left out by readers
+    silver/<dataset>/    dimensions and facts
+    gold/<report>/       the nine reports, materialized
+
+Every run writes to a folder of its own. Names such as ``gold.tot_rev_prf_view`` move
+to it all at once when the last dataset is complete, so a run that stops midway
+changes nothing for readers, and a rerun with the same ``as_of`` ends in the same
+state as one uninterrupted run.
 """
 
 from __future__ import annotations
@@ -22,21 +22,19 @@ from pyspark.sql import functions as F
 
 from kaiten.plans import bronze as B
 from kaiten.plans.warehouse import Warehouse
-from kaiten.schemas import EXPORTS
+from kaiten.schemas import EXPORTS, OPTIONAL_EXPORT_SCHEMAS
+from kaiten.sources.catalogue import stored_rows
+from kaiten.sources.exports import has_export
 from kaiten.sources.tables import read_table, write_table
 
-STATUS = "_load_status"
-
 
 class RefreshStopped(RuntimeError):
     """Raised when a refresh is told to stop after a number of datasets (for restart drills)."""
 
 
 def write_tagged(tagged: DataFrame, target_dir: str, table: str) -> None:
-    """Write tagged rows to ``bronze/<table>`` in one pass, rejects in their own partition."""
-    out = tagged.withColumn(
-        STATUS, F.when(F.col(B.REASON).isNull(), F.lit("loaded")).otherwise(F.lit("rejected")))
-    write_table(out, os.path.join(target_dir, "bronze", table), [STATUS])
+    """Write loaded and rejected rows to ``bronze/<table>`` in one pass."""
+    write_table(tagged, os.path.join(target_dir, "bronze", table))
 
 
 def write_bronze(spark: SparkSession, source_dir: str, target_dir: str, table: str) -> None:
@@ -45,13 +43,26 @@ def write_bronze(spark: SparkSession, source_dir: str, target_dir: str, table: s
 
 
 def read_bronze(spark: SparkSession, target_dir: str, table: str) -> DataFrame:
-    t = read_table(spark, os.path.join(target_dir, "bronze", table))
-    return t.where(F.col(STATUS) == "loaded").drop(STATUS, B.REASON)
+    return B.loaded_rows(read_table(spark, os.path.join(target_dir, "bronze", table)))
 
 
 def read_quarantine(spark: SparkSession, target_dir: str, table: str) -> DataFrame:
-    t = read_table(spark, os.path.join(target_dir, "bronze", table))
-    return B.rejected_rows(t.where(F.col(STATUS) == "rejected"), table)
+    return B.rejected_rows(read_table(spark, os.path.join(target_dir, "bronze", table)), table)
+
+
+def bronze_names(target_dir: str, tables: tuple[str, ...] = EXPORTS) -> dict[str, str]:
+    """Names of stored bronze tables and of their rejected rows, with their queries."""
+    names = {}
+    for t in tables:
+        folder = os.path.join(target_dir, "bronze", t)
+        names[f"bronze.{t}"] = stored_rows(folder, f"{B.REASON} IS NULL", (B.REASON,))
+        names[f"quarantine.{t}"] = stored_rows(folder, f"{B.REASON} IS NOT NULL")
+    return names
+
+
+def delivered(spark: SparkSession, source_dir: str) -> tuple[str, ...]:
+    """The exports to load: the twelve that always come, and those of the optional ones that are there."""
+    return (*EXPORTS, *(t for t in OPTIONAL_EXPORT_SCHEMAS if has_export(spark, source_dir, t)))
 
 
 def bronze_counts(spark: SparkSession, target_dir: str, tables=EXPORTS) -> DataFrame:
@@ -60,8 +71,8 @@ def bronze_counts(spark: SparkSession, target_dir: str, tables=EXPORTS) -> DataF
         df = read_table(spark, os.path.join(target_dir, "bronze", t))
         frames.append(df.agg(
             F.count(F.lit(1)).alias("rows_read"),
-            F.count_if(F.col(STATUS) == "loaded").alias("rows_loaded"),
-            F.count_if(F.col(STATUS) == "rejected").alias("rows_rejected"),
+            F.count_if(F.col(B.REASON).isNull()).alias("rows_loaded"),
+            F.count_if(F.col(B.REASON).isNotNull()).alias("rows_rejected"),
         ).select(F.lit(t).alias("table_name"), "rows_read", "rows_loaded", "rows_rejected"))
     out = frames[0]
     for f in frames[1:]:
@@ -70,8 +81,8 @@ def bronze_counts(spark: SparkSession, target_dir: str, tables=EXPORTS) -> DataF
 
 
 def load_bronze(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
-    """Load all twelve exports into bronze tables and report rows read, loaded and rejected."""
-    for t in EXPORTS:
+    """Load all delivered exports into bronze tables and report rows read, loaded and rejected of the twelve."""
+    for t in delivered(spark, source_dir):
         write_bronze(spark, source_dir, target_dir, t)
     return bronze_counts(spark, target_dir)
 
@@ -80,8 +91,7 @@ def full_refresh(spark: SparkSession, source_dir: str, target_dir: str, as_of: d
                  stop_after: int | None = None) -> DataFrame:
     """Rebuild bronze, silver and gold in order with one ``as_of``; report every dataset's rows.
 
-    Gold reports are also published as temporary views under their names.
-    ``stop_after`` ends the run with ``RefreshStopped`` after that many
+    ``warehouse_names`` gives the names to publish afterwards. ``stop_after`` ends the run with ``RefreshStopped`` after that many
     datasets, to rehearse a restart.
     """
     as_of = as_of or dt.datetime.now().replace(microsecond=0)
@@ -93,10 +103,11 @@ def full_refresh(spark: SparkSession, source_dir: str, target_dir: str, as_of: d
         if stop_after is not None and done >= stop_after:
             raise RefreshStopped(f"stopped after {done} datasets")
 
-    for t in EXPORTS:
+    exports = delivered(spark, source_dir)
+    for t in exports:
         write_bronze(spark, source_dir, target_dir, t)
         step()
-    bronze = {t: read_bronze(spark, target_dir, t) for t in EXPORTS}
+    bronze = {t: read_bronze(spark, target_dir, t) for t in exports}
     wh = Warehouse(spark, source_dir, as_of, bronze_tables=bronze)
     for name in Warehouse.SILVER:
         write_table(wh.silver(name), os.path.join(target_dir, "silver", name))
@@ -106,7 +117,9 @@ def full_refresh(spark: SparkSession, source_dir: str, target_dir: str, as_of: d
     for name in Warehouse.GOLD:
         path = os.path.join(target_dir, "gold", name)
         write_table(stored.gold(name), path)
-        read_table(spark, path).createOrReplaceTempView(name)
+        if name in stored.SHARED:
+            # Later reports are sums of this one.
+            stored.__dict__[stored.SHARED[name]] = read_table(spark, path)
         step()
     return refresh_report(spark, target_dir)
 
@@ -114,6 +127,8 @@ def full_refresh(spark: SparkSession, source_dir: str, target_dir: str, as_of: d
 class _StoredWarehouse(Warehouse):
     """A warehouse whose silver datasets are the stored tables."""
 
+    SHARED = {"brcs_rev_prf_view": "branch_revenue", "waste_cost_metrics_view": "waste_metrics"}
+
     def __init__(self, spark, source_dir, as_of, bronze, silver):
         super().__init__(spark, source_dir, as_of, bronze_tables=bronze)
         for n, df in silver.items():
@@ -121,6 +136,14 @@ class _StoredWarehouse(Warehouse):
         self.__dict__["sales"] = silver["fact_sales_transactions"].drop("processed_at", "dw_date")
 
 
+def warehouse_names(spark: SparkSession, source_dir: str, target_dir: str) -> dict[str, str]:
+    """Names of every dataset of a completed refresh, with their queries."""
+    names = bronze_names(target_dir, delivered(spark, source_dir))
+    for layer, datasets in (("silver", Warehouse.SILVER), ("gold", Warehouse.GOLD)):
+        names |= {f"{layer}.{n}": stored_rows(os.path.join(target_dir, layer, n)) for n in datasets}
+    return names
+
+
 def refresh_report(spark: SparkSession, target_dir: str) -> DataFrame:
     """``layer, dataset, row_count`` of every stored dataset of a completed refresh."""
     frames = []
@@ -146,15 +169,3 @@ def rerun_after_stop(spark: SparkSession, source_dir: str, target_dir: str, as_o
     except RefreshStopped:
         pass
     return full_refresh(spark, source_dir, target_dir, as_of)
-
-
-def ledger_two_part_append(spark: SparkSession, parts: list[DataFrame], target_dir: str) -> DataFrame:
-    """Append the ledger's export parts into one bronze table, keeping every row of every part."""
-    path = os.path.join(target_dir, "bronze_ledger")
-    first = True
-    for part in parts:
-        tagged = B.tag_rows(part, "inventory_ledger")
-        rows = tagged.where(F.col(B.REASON).isNull()).drop(B.REASON)
-        rows.write.mode("overwrite" if first else "append").parquet(path)
-        first = False
-    return read_table(spark, path)

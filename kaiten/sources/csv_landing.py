@@ -11,6 +11,7 @@ dropped silently.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +29,12 @@ _WRITE_OPTIONS = {
 }
 
 
-def write_csv_export(df: DataFrame, path: str) -> None:
-    """Write an export as CSV part files with a header line each."""
-    df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+def write_csv_export(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add an export to a folder as CSV part files with a header line each."""
+    df.write.mode("append").options(**_WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
 
 
-def read_csv_fields(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_csv_fields(spark: SparkSession, path: str | list[str], table: str) -> DataFrame:
     """Every field of the files as text, by position, plus the corrupt-record column."""
     fields = [T.StructField(f.name, T.StringType(), True) for f in schema_of(table).fields]
     fields.append(T.StructField(CORRUPT, T.StringType(), True))
@@ -54,8 +55,8 @@ def _convert(text: Column, dtype: T.DataType) -> Column:
     return text.try_cast(dtype)
 
 
-def typed_rows(fields: DataFrame, table: str) -> DataFrame:
-    """Typed columns plus ``_csv_reason`` for rows with a wrong field count or an unconvertible value."""
+def typed_rows(fields: DataFrame, table: str, extra: Sequence[str] = ()) -> DataFrame:
+    """Typed columns, ``extra`` ones, and ``_csv_reason`` for rows with a wrong field count or an unconvertible value."""
     schema = schema_of(table)
     cols, checks = [], [F.when(F.col(CORRUPT).isNotNull(), F.lit("wrong_field_count"))]
     for f in schema.fields:
@@ -65,13 +66,18 @@ def typed_rows(fields: DataFrame, table: str) -> DataFrame:
             checks.append(F.when(text.isNotNull() & value.isNull(), F.lit(f"bad_value:{f.name}")))
         # Empty and quoted-empty fields read as NULL or ''; the bronze null rule makes both NULL.
         cols.append((F.col(f.name) if isinstance(f.dataType, T.StringType) else value).alias(f.name))
-    return fields.select(*cols, F.coalesce(*checks).alias("_csv_reason"))
+    return fields.select(*cols, *extra, F.coalesce(*checks).alias("_csv_reason"))
 
 
-def load_csv_export(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Rows of a landed CSV export under the bronze rules, with ``_reject_reason`` (NULL = loads)."""
-    typed = typed_rows(read_csv_fields(spark, path, table), table)
-    return B.tag_rows(typed, table, prior_reason=F.col("_csv_reason"))
+def load_csv_export(spark: SparkSession, path: str | list[str], table: str, extra: dict[str, Column] | None = None) -> DataFrame:
+    """Rows of landed CSV files under the bronze rules, with ``_reject_reason`` (NULL = loads).
+
+    ``extra`` columns are computed on the fields as read, where ``_metadata`` tells their file.
+    """
+    extra = extra or {}
+    fields = read_csv_fields(spark, path, table)
+    fields = fields.select("*", *(c.alias(n) for n, c in extra.items()))
+    return B.tag_rows(typed_rows(fields, table, tuple(extra)), table, prior_reason=F.col("_csv_reason"), keep=tuple(extra))
 
 
 def csv_path(landing_dir: str, table: str) -> str:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,17 @@ def has_export(spark: SparkSession, source_dir: str, name: str) -> bool:
     return fs.exists(jvm_path)
 
 
+def export_state(spark: SparkSession, source_dir: str, names: Iterable[str]) -> str:
+    """A digest of the exports' folder and of their files' names, sizes and times; it changes when an export does."""
+    found = [source_dir.rstrip("/")]
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(export_path(source_dir, name))
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        files = fs.listStatus(path) if fs.exists(path) else []
+        found += sorted(f"{name}/{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in files)
+    return hashlib.sha256("\n".join(found).encode()).hexdigest()[:16]
+
+
 def landing_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
     """One row per regular file directly in ``landing_dir``: ``file_name, size_bytes``.
 

@@ -12,18 +12,25 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kaiten.session import job_folder
-
 
 def _fs(spark: SparkSession, path: str):
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def sub_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly in ``path`` (none if it doesn't exist)."""
+    fs, p = _fs(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()) if fs.exists(p) else []
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
-    fs, _ = _fs(spark, path)
-    marker = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
-    return bool(fs.exists(marker))
+    return path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -72,22 +79,3 @@ class VersionedTable:
         target = os.path.join(self.path, f"version={nxt:06d}")
         write_table(df, target)
         return read_table(self.spark, target)
-
-
-def named_table(spark: SparkSession, layer: str, name: str) -> VersionedTable:
-    """The table that all runs know as ``layer.name``, e.g. ``silver.dim_stores``.
-
-    Committing to it replaces what readers see; frames read before keep their rows.
-    """
-    return VersionedTable(spark, job_folder(spark, "tables", layer, name))
-
-
-def publish_folder(spark: SparkSession, name: str, folder: str) -> None:
-    """Make ``folder``, which holds several finished tables, the current one under ``name``."""
-    named_table(spark, "folders", name).commit(spark.createDataFrame([(folder,)], "folder string"))
-
-
-def published_folder(spark: SparkSession, name: str) -> str | None:
-    """The folder last published under ``name``."""
-    current = named_table(spark, "folders", name).current()
-    return None if current is None else current.first()["folder"]
