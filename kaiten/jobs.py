@@ -27,9 +27,11 @@ from kaiten.plans import models as _models
 from kaiten.plans import pipeline as _pipe
 from kaiten.plans import purchasing as _pur
 from kaiten.plans import quality as _q
+from kaiten.plans import recall as _recall
 from kaiten.plans import recipes as _rec
 from kaiten.plans import sales as _sales
 from kaiten.plans import sketches as _sk
+from kaiten.plans import waste as _waste
 from kaiten.schemas import EXPORTS as _EXPORTS
 from kaiten.plans.warehouse import Warehouse
 from kaiten.session import run_folder
@@ -296,6 +298,55 @@ def purchase_price_variance(spark: SparkSession, source_dir: str) -> DataFrame:
     return _pur.purchase_price_variance(wh.fact_purchase_orders, wh.dim_ingredients)
 
 
+def profit_at_historic_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir, None)
+    return _sales.profit_at_historic_rates(wh.sales, wh.bronze("stores"))
+
+
+def branch_profit_and_loss(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir, None)
+    return _sales.branch_profit_and_loss(wh.sales, wh.fact_inventory_transactions, wh.dim_stores)
+
+
+def revenue_anomaly_days(spark: SparkSession, source_dir: str, low: float = 0.5, high: float = 2.0) -> DataFrame:
+    return _sales.revenue_anomaly_days(_wh(spark, source_dir, None).branch_revenue, low, high)
+
+
+def stock_history_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir, None)
+    return _inv.stock_history_daily(wh.fact_inventory_transactions, wh.dim_date)
+
+
+def expected_expiry_loss(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
+    wh = _wh(spark, source_dir, None)
+    return _inv.expected_expiry_loss(wh.dim_batches, wh.fact_inventory_transactions, as_of)
+
+
+def stock_transfer_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir, None)
+    return _inv.stock_transfer_plan(wh.stock_levels, wh.dim_stores)
+
+
+def quarantined_batch_trace(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir, None)
+    return _recall.quarantined_batch_trace(wh.bronze("inventory_batches"), wh.fact_inventory_transactions, wh.bronze("recipes"),
+                                           wh.bronze("recipe_ingredients"), wh.sales)
+
+
+def waste_log_vs_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir, None)
+    return _waste.waste_log_vs_ledger(wh.fact_waste_tracking, wh.fact_inventory_transactions)
+
+
+def waste_cost_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _waste.waste_cost_by_reason(_wh(spark, source_dir, None).fact_waste_tracking)
+
+
+def ingredient_sourcing_options(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir, None)
+    return _pur.ingredient_sourcing_options(wh.fact_purchase_orders, wh.dim_suppliers)
+
+
 # -- data quality ---------------------------------------------------------------
 
 def null_spelling_profile(spark: SparkSession, source_dir: str) -> DataFrame:

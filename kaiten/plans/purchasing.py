@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kaiten.functions.columns import month_start, safe_div
@@ -39,3 +39,19 @@ def purchase_price_variance(purchases: DataFrame, dim_ingredients: DataFrame) ->
     j = agg.join(cost, "ingredient_id", "left")
     return j.select("ingredient_id", "month", "quantity", safe_div(F.col("_paid"), F.col("quantity")).alias("avg_paid"),
                     "list_cost", (F.col("_paid") - F.col("list_cost") * F.col("quantity")).alias("variance_value"))
+
+
+def ingredient_sourcing_options(purchases: DataFrame, dim_suppliers: DataFrame) -> DataFrame:
+    """What each active supplier of an ingredient charged and how punctual it was, against the cheapest one."""
+    lines = purchases.where(F.col("ingredient_id").isNotNull() & F.col("unit_cost").isNotNull() & (F.col("quantity_ordered") > 0))
+    status = F.col("delivery_status")
+    offers = lines.groupBy("ingredient_id", "supplier_id").agg(
+        F.sum("quantity_ordered").alias("quantity"), F.sum(F.col("unit_cost") * F.col("quantity_ordered")).alias("paid"),
+        F.count_if(status == "on_time").alias("_on_time"), F.count_if(status.isin("on_time", "late")).alias("_arrived"))
+    offers = offers.join(dim_suppliers.select("supplier_id", "supplier_name"), "supplier_id").withColumn(
+        "avg_paid", F.col("paid") / F.col("quantity"))
+    lowest = F.min("avg_paid").over(Window.partitionBy("ingredient_id"))
+    return offers.withColumn("lowest_avg_paid", lowest).select(
+        "ingredient_id", "supplier_id", "supplier_name", "quantity", "paid", "avg_paid",
+        safe_div(F.col("_on_time"), F.col("_arrived")).alias("on_time_rate"), "lowest_avg_paid",
+        F.least(F.col("lowest_avg_paid") * F.col("quantity"), "paid").alias("cost_at_lowest"))

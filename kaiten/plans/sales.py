@@ -8,11 +8,14 @@ so a busy branch never lands in one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kaiten.functions.columns import month_start, safe_div
+from kaiten.operators.asof import in_force
 from kaiten.operators.ranking import top_k
 
 
@@ -232,3 +235,59 @@ def orphan_sales_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
                              .where(F.col("transaction_id").isNotNull()), "header_without_line", "total_amount"))
         .unionByName(summary(headers.where(F.col("transaction_id").isNull()), "header_null_id", "total_amount"))
     )
+
+
+def rate_history(stores: DataFrame) -> DataFrame:
+    """``store_id, created_at, rate``: profit rates by the time from which they apply; NULL where rows of one time disagree."""
+    rate = F.col("fixed_profit_rate")
+    agree = (F.count(rate) == F.count("*")) & (F.min(rate) == F.max(rate))
+    return stores.where(F.col("store_id").isNotNull() & F.col("created_at").isNotNull()).groupBy("store_id", "created_at").agg(
+        F.when(agree, F.min(rate)).alias("rate"))
+
+
+def profit_at_historic_rates(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """Monthly revenue and profit per branch, each sale at the profit rate in force when it happened."""
+    dated = sales.where(F.col("store_id").isNotNull() & F.col("transaction_datetime").isNotNull()).select(
+        "store_id", "transaction_datetime", "line_total")
+    rated = in_force(dated, rate_history(stores), "store_id", "transaction_datetime", "created_at", "rate")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0.0))
+    return rated.groupBy("store_id", month_start(F.col("transaction_datetime")).alias("month")).agg(
+        total("line_total").alias("revenue"), total(F.col("line_total") * F.col("rate")).alias("profit"),
+        total(F.when(F.col("rate").isNull(), F.col("line_total"))).alias("unrated_revenue"))
+
+
+#: Ledger types that cost a branch stock, and the column that sums each.
+STOCK_COSTS = {"usage": "food_cost", "waste": "waste_cost", "adjustment": "adjustment_cost"}
+
+
+def branch_profit_and_loss(sales: DataFrame, movements: DataFrame, dim_stores: DataFrame) -> DataFrame:
+    """Monthly revenue of each branch against the stock it used up, threw away and lost."""
+    kind = F.col("transaction_type")
+    revenue = sales.where(F.col("transaction_datetime").isNotNull()).groupBy(
+        "store_id", month_start(F.col("transaction_datetime")).alias("month")).agg(F.sum("line_total").alias("revenue"))
+    costs = movements.where(kind.isin(*STOCK_COSTS) & F.col("transaction_date").isNotNull()).groupBy(
+        "store_id", month_start(F.col("transaction_date")).alias("month")).agg(
+        *((-F.sum(F.when(kind == k, F.col("transaction_value")))).alias(c) for k, c in STOCK_COSTS.items()))
+    columns = ["revenue", *STOCK_COSTS.values()]
+    both = revenue.join(costs, ["store_id", "month"], "full").join(dim_stores.select("store_id"), "store_id", "left_semi")
+    both = both.select("store_id", "month", *(F.coalesce(c, F.lit(0.0)).alias(c) for c in columns))
+    gross = F.col("revenue") - F.col("food_cost") - F.col("waste_cost") - F.col("adjustment_cost")
+    return both.withColumns({"gross_profit": gross, "food_cost_pct": safe_div(F.col("food_cost"), F.col("revenue")) * 100})
+
+
+#: Weeks that a day is held against, and how many of them the report must have.
+USUAL_WEEKS, LEAST_WEEKS = 8, 4
+
+
+def revenue_anomaly_days(branch_revenue: DataFrame, low: float = 0.5, high: float = 2.0) -> DataFrame:
+    """Days on which a branch's revenue is far from the median of the same weekday in the weeks before."""
+    day = F.datediff("date", F.lit(dt.date(1970, 1, 1)))
+    same_weekday = Window.partitionBy("store_id", F.pmod(day, F.lit(7))).orderBy(day).rangeBetween(-7 * USUAL_WEEKS, -7)
+    before = branch_revenue.select("store_id", "date", "tot_rev", F.sort_array(F.collect_list("tot_rev").over(same_weekday)).alias("_before"))
+    n = F.size("_before")
+    middle = lambda i: F.get("_before", F.floor(i / 2).cast("int"))
+    rated = before.where(n >= LEAST_WEEKS).withColumn("usual_rev", (middle(n - 1) + middle(n)) / 2).where("usual_rev > 0")
+    rated = rated.withColumn("ratio", F.col("tot_rev") / F.col("usual_rev"))
+    kind = F.when(F.col("ratio") < low, "low").when(F.col("ratio") > high, "high")
+    return rated.withColumn("kind", kind).where(F.col("kind").isNotNull()).select(
+        "store_id", "date", "tot_rev", "usual_rev", "ratio", "kind")
