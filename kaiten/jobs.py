@@ -34,7 +34,7 @@ from kaiten.plans import sketches as _sk
 from kaiten.plans import waste as _waste
 from kaiten.schemas import EXPORTS as _EXPORTS
 from kaiten.plans.warehouse import Warehouse
-from kaiten.session import run_folder
+from kaiten.session import job_folder, run_folder
 from kaiten.sources import csv_landing as _csv
 from kaiten.plans import audit as _audit
 from kaiten.sources import catalogue as _cat
@@ -474,31 +474,37 @@ def store_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     return _cat.replace(history, "silver.store_history")
 
 
+def _state(spark: SparkSession, source_dir: str, job: str, tables: tuple[str, ...]) -> str:
+    """The folder where a job keeps its progress over these exports, so that a restart resumes there."""
+    return job_folder(spark, "state", f"{job}-{_export_state(spark, source_dir, tables)}")
+
+
 def dim_upsert_merge(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Merge the later product changes into the stored ``silver.dim_products``."""
     wh = _wh(spark, source_dir, as_of)
-    return _inc.dim_upsert_merge(spark, wh.bronze("products"), run_folder(spark, "dim_products"), wh.as_of)
+    return _inc.dim_upsert_merge(spark, wh.bronze("products"), wh.as_of, _export_state(spark, source_dir, ("products",)))
 
 
-def _created_span(*frames: DataFrame) -> tuple[dt.date, dt.date]:
+def _run_ends(months: int, *frames: DataFrame) -> list[dt.date]:
+    """Ends of runs of so many months that cover all ``created_at`` dates; none without dates."""
     spans = [f.agg(F.min(F.to_date("created_at")), F.max(F.to_date("created_at"))).first() for f in frames]
-    return min(s[0] for s in spans if s[0]), max(s[1] for s in spans if s[1])
+    days = [d for span in spans for d in span if d]
+    return _inc.month_ends(min(days), max(days), months) if days else []
 
 
 def sales_incremental_append(spark: SparkSession, source_dir: str, months_per_run: int = 3) -> DataFrame:
     """Append the sales fact run by run of arrival days (quarterly runs by default)."""
     wh = _wh(spark, source_dir, None)
-    h, l = wh.bronze("pos_transactions"), wh.bronze("pos_transaction_lines")
-    first, last = _created_span(h, l)
-    ends = _inc.month_ends(first, last, months_per_run)
-    return _inc.sales_incremental_append(spark, h, l, run_folder(spark, "sales_fact"), ends)
+    tables = ("pos_transactions", "pos_transaction_lines")
+    h, l = (wh.bronze(t) for t in tables)
+    return _inc.sales_incremental_append(spark, h, l, _state(spark, source_dir, "sales_fact", tables), _run_ends(months_per_run, h, l))
 
 
 def ledger_incremental_merge(spark: SparkSession, source_dir: str, months_per_run: int = 3) -> DataFrame:
     """Merge the ledger delivery by delivery into a stored movement table."""
     ledger = _wh(spark, source_dir, None).bronze("inventory_ledger")
-    first, last = _created_span(ledger)
-    ends = _inc.month_ends(first, last, months_per_run)
-    return _inc.ledger_incremental_merge(spark, ledger, run_folder(spark, "ledger"), ends)
+    path = _state(spark, source_dir, "ledger", ("inventory_ledger",))
+    return _inc.ledger_incremental_merge(spark, ledger, path, _run_ends(months_per_run, ledger))
 
 
 def revenue_view_incremental_refresh(spark: SparkSession, source_dir: str,
@@ -507,7 +513,7 @@ def revenue_view_incremental_refresh(spark: SparkSession, source_dir: str,
     wh = _wh(spark, source_dir, None)
     h, l = wh.bronze("pos_transactions"), wh.bronze("pos_transaction_lines")
     early = F.col("created_at") < F.lit(split)
-    path = run_folder(spark, "branch_revenue")
+    path = _state(spark, source_dir, "branch_revenue", ("pos_transactions", "pos_transaction_lines", "stores", "calendar"))
     args = (wh.dim_date, wh.dim_stores, h.where(early), l.where(early),
             h.where(~early | early.isNull()), l.where(~early | early.isNull()))
     _inc.refresh_branch_revenue(spark, path, *args)
@@ -518,9 +524,8 @@ def revenue_view_incremental_refresh(spark: SparkSession, source_dir: str,
 
 def _streams(spark: SparkSession, source_dir: str, name: str, tables: tuple[str, ...]):
     wh = _wh(spark, source_dir, None)
-    root = run_folder(spark, name)
-    first, last = _created_span(*[wh.raw(t) for t in tables])
-    ends = _inc.month_ends(first, last, 12)
+    root = _state(spark, source_dir, name, tables)
+    ends = _run_ends(12, *(wh.raw(t) for t in tables))
     return root, [_stream.land(spark, wh.raw(t), root, t, ends) for t in tables]
 
 

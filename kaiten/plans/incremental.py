@@ -17,7 +17,10 @@ from kaiten.functions.phones import phone_format
 from kaiten.operators.dedupe import latest_per_key
 from kaiten.plans import gold as G
 from kaiten.plans import silver as S
-from kaiten.sources.tables import VersionedTable, is_complete, read_table, write_table
+from kaiten.session import run_folder
+from kaiten.sources import catalogue
+from kaiten.sources.changes import current_rows, done_through, last_change, record_done, write_changes, write_once
+from kaiten.sources.tables import path_exists, write_table
 
 
 # -- store history ----------------------------------------------------------------
@@ -45,28 +48,36 @@ def _products_with_order(products: DataFrame, as_of: dt.datetime) -> DataFrame:
     return dim.join(winners.select("product_id", F.col("updated_at").alias(ORDER_COL)), "product_id")
 
 
-def upsert_products(spark: SparkSession, path: str, changes: DataFrame, as_of: dt.datetime) -> DataFrame:
+#: The merged table with its ordering column; readers use ``silver.dim_products``.
+MERGED = "merge.dim_products"
+
+
+def upsert_products(spark: SparkSession, changes: DataFrame, as_of: dt.datetime, origin: str = "") -> DataFrame:
     """Merge changed product rows into the stored product dimension.
 
     A stored row is replaced when a change row wins under the dimension's rule
-    (latest ``updated_at``, NULL as latest); new products are inserted. The
-    merged snapshot is committed as the table's next version.
+    (latest ``updated_at``, NULL as latest); new products are inserted. The merged
+    table takes the name ``silver.dim_products``. A table that was merged from
+    exports of another ``origin`` is started anew.
     """
-    table = VersionedTable(spark, path)
-    incoming = _products_with_order(changes, as_of)
-    current = table.current()
-    merged = incoming if current is None else latest_per_key(
-        current.unionByName(incoming), ["product_id"], ORDER_COL)
-    return table.commit(merged)
-
-
-def dim_upsert_merge(spark: SparkSession, products: DataFrame, path: str, as_of: dt.datetime,
+    merged = _products_with_order(changes, as_of)
+    stored = catalogue.published(spark).get(MERGED)
+    if stored is not None and stored["origin"] == origin:
+        merged = latest_per_key(spark.sql(stored["query"]).unionByName(merged), ["product_id"], ORDER_COL)
+    folder = run_folder(spark, "dim_products")
+    write_table(merged, folder)
+    catalogue.publish(spark, {"silver.dim_products": catalogue.stored_rows(folder, without=(ORDER_COL,)),
+                              MERGED: catalogue.stored_rows(folder)}, origin)
+    return spark.read.parquet(folder)
+
+
+def dim_upsert_merge(spark: SparkSession, products: DataFrame, as_of: dt.datetime, origin: str = "",
                      split: dt.datetime = dt.datetime(2024, 1, 1)) -> DataFrame:
     """Build the product dimension from an initial load, then merge the later changes."""
     initial = products.where(F.col("updated_at") < F.lit(split))
     changes = products.where(~(F.col("updated_at") < F.lit(split)) | F.col("updated_at").isNull())
-    upsert_products(spark, path, initial, as_of)
-    return upsert_products(spark, path, changes, as_of).drop(ORDER_COL)
+    upsert_products(spark, initial, as_of, origin)
+    return upsert_products(spark, changes, as_of, origin).drop(ORDER_COL)
 
 
 # -- day-batch sales append ---------------------------------------------------------
@@ -103,18 +114,18 @@ def sales_incremental_append(spark: SparkSession, headers: DataFrame, lines: Dat
     replay, so nothing is added twice); then it records the end date as done.
     A restart resumes after the last completed run.
     """
-    data = os.path.join(path, "rows")
-    progress = VersionedTable(spark, os.path.join(path, "progress"))
-    cur = progress.current()
-    done = cur.agg(F.max("through")).first()[0] if cur is not None else None
+    data, progress = os.path.join(path, "rows"), os.path.join(path, "progress")
+    done = done_through(spark, progress)
     for end in sorted(run_ends):
         if done is not None and end <= done:
             continue
         rows = fact_rows_arriving(headers, lines, done, end).withColumn("run_through", F.lit(end))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_through").parquet(data))
-        progress.commit(spark.createDataFrame([(end,)], "through date"))
+        record_done(spark, progress, end)
         done = end
+    if done is None:
+        return spark.createDataFrame([], fact_rows_arriving(headers, lines, None, dt.date.max).schema)
     # Partition-wise overwrites leave no job marker; the progress table says what is complete.
     return spark.read.parquet(data).drop("run_through")
 
@@ -136,48 +147,42 @@ def month_ends(first: dt.date, last: dt.date, months: int = 3) -> list[dt.date]:
 
 LEDGER_FACT_COLUMNS = ("ledger_id", "store_id", "ingredient_id", "batch_id", "transaction_type",
                        "quantity_change", "quantity_after", "unit_cost", "transaction_value", "transaction_date")
+MONTH = "_month"
 
 
-def merge_ledger_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:
+def merge_ledger_batch(spark: SparkSession, path: str, batch: DataFrame, delivery: str) -> None:
     """Merge one delivery of ledger rows: reject rows without keys, skip re-deliveries, insert the rest.
 
-    Rows equal in every column to a stored row are dropped by a null-safe
-    anti-join restricted to the delivery's transaction dates.
+    Rows equal in every column to a stored row are dropped by a null-safe anti-join.
+    The table is kept by month of the movement, and only the delivery's months are
+    read. Rejected rows are kept once for each delivery, however often it is merged.
     """
-    valid = batch.where(F.col("ledger_id").isNotNull() & F.col("transaction_date").isNotNull())
-    rejected = batch.where(F.col("ledger_id").isNull() | F.col("transaction_date").isNull())
-    rows = valid.withColumn("transaction_value", F.col("quantity_change") * F.col("unit_cost")) \
-        .select(*LEDGER_FACT_COLUMNS).distinct()
+    valid = F.col("ledger_id").isNotNull() & F.col("transaction_date").isNotNull()
+    rows = (batch.where(valid).withColumn("transaction_value", F.col("quantity_change") * F.col("unit_cost"))
+            .select(*LEDGER_FACT_COLUMNS, F.date_format("transaction_date", "yyyy-MM").alias(MONTH)).distinct())
     data = os.path.join(path, "rows")
-    if is_complete(spark, data):
-        stored = read_table(spark, data)
-        cond = [rows[c].eqNullSafe(stored[c]) for c in LEDGER_FACT_COLUMNS]
-        rows = rows.join(stored, cond, "left_anti")
-        rows.write.mode("append").parquet(data)
-    else:
-        write_table(rows, data)
-    rejected.write.mode("append").parquet(os.path.join(path, "rejected"))
+    if path_exists(spark, data):
+        months = [r[MONTH] for r in rows.select(MONTH).distinct().collect()]
+        stored = spark.read.schema(rows.schema).parquet(data).where(F.col(MONTH).isin(months))
+        rows = rows.join(stored, [rows[c].eqNullSafe(stored[c]) for c in rows.columns], "left_anti")
+    rows.write.mode("append").partitionBy(MONTH).parquet(data)
+    write_once(batch.where(~valid), os.path.join(path, "rejected", delivery))
 
 
 def ledger_incremental_merge(spark: SparkSession, ledger: DataFrame, path: str,
                              run_ends: list[dt.date]) -> DataFrame:
     """Merge the ledger delivery by delivery (by ``created_at`` date, undated rows last)."""
-    progress = VersionedTable(spark, os.path.join(path, "progress"))
-    cur = progress.current()
-    done = cur.agg(F.max("through")).first()[0] if cur is not None else None
-    ends = sorted(run_ends)
+    progress = os.path.join(path, "progress")
+    done, ends, d = done_through(spark, progress), sorted(run_ends), F.col("created_at")
     for i, end in enumerate(ends):
-        if done is not None and end <= done:
-            continue
-        lo = ends[i - 1] if i else None
-        d = F.col("created_at")
-        batch = ledger.where((d <= F.lit(end)) & (d > F.lit(lo) if lo is not None else F.lit(True)))
-        merge_ledger_batch(spark, path, batch)
-        progress.commit(spark.createDataFrame([(end,)], "through date"))
-        done = end
+        if done is None or end > done:
+            after = d > F.lit(ends[i - 1]) if i else F.lit(True)
+            merge_ledger_batch(spark, path, ledger.where((d <= F.lit(end)) & after), end.isoformat())
+            record_done(spark, progress, end)
     # Undated rows arrive last; merging them again is a no-op.
-    merge_ledger_batch(spark, path, ledger.where(F.col("created_at").isNull()))
-    return read_table(spark, os.path.join(path, "rows"))
+    merge_ledger_batch(spark, path, ledger.where(d.isNull()), "undated")
+    columns = S.fact_inventory_transactions(ledger, dt.datetime(1970, 1, 1)).select(*LEDGER_FACT_COLUMNS).schema
+    return spark.read.schema(columns).parquet(os.path.join(path, "rows"))
 
 
 # -- branch revenue refresh -------------------------------------------------------
@@ -185,22 +190,22 @@ def ledger_incremental_merge(spark: SparkSession, ledger: DataFrame, path: str,
 def refresh_branch_revenue(spark: SparkSession, path: str, dim_date: DataFrame, dim_stores: DataFrame,
                            old_headers: DataFrame, old_lines: DataFrame,
                            new_headers: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """Rewrite only the (date, store) rows of the stored branch revenue report touched by new sales.
+    """Write only the (date, store) rows of the stored branch revenue report that new sales touch.
 
-    Touched store-days are those of pairs with at least one new member; they
-    are recomputed from all rows and replace their stored rows; every other
-    stored row is carried over unchanged into the next snapshot.
+    The first call stores the report of the old sales. Later ones find the store-days
+    of new headers and of headers with new lines, and only sales of these days are
+    joined again. Their rows replace the stored ones; all others stay as they are.
     """
-    table = VersionedTable(spark, path)
-    current = table.current()
-    all_h, all_l = old_headers.unionByName(new_headers), old_lines.unionByName(new_lines)
-    if current is None:
-        return table.commit(G.branch_revenue(dim_date, dim_stores, S.sales_lines(old_headers, old_lines)))
-    touched_pairs = S.sales_lines(new_headers, all_l).unionByName(S.sales_lines(old_headers, new_lines))
-    touched = touched_pairs.where(F.col("store_id").isNotNull() & F.col("transaction_datetime").isNotNull()) \
-        .select("store_id", F.to_date("transaction_datetime").alias("date")).distinct()
-    sales = S.sales_lines(all_h, all_l).withColumn("_d", F.to_date("transaction_datetime"))
-    sales = sales.join(touched.withColumnRenamed("date", "_d"), ["store_id", "_d"], "left_semi").drop("_d")
-    fresh = G.branch_revenue(dim_date, dim_stores, sales).join(touched, ["date", "store_id"], "left_semi")
-    kept = current.join(touched, ["date", "store_id"], "left_anti")
-    return table.commit(kept.unionByName(fresh))
+    keys, first = ["date", "store_id"], G.branch_revenue(dim_date, dim_stores, S.sales_lines(old_headers, old_lines))
+    number = last_change(spark, path)
+    if number is None:
+        write_changes(first, path, 0)
+        return current_rows(spark, path, keys, first.schema)
+    day = F.to_date("transaction_datetime").alias("date")
+    late = old_headers.join(new_lines.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    touched = new_headers.select("store_id", day).union(late.select("store_id", day)).distinct()
+    headers = old_headers.unionByName(new_headers).withColumn("date", day).join(touched, keys, "left_semi").drop("date")
+    sales = S.sales_lines(headers, old_lines.unionByName(new_lines))
+    fresh = G.branch_revenue(dim_date, dim_stores, sales).join(touched, keys, "left_semi")
+    write_changes(fresh, path, number + 1)
+    return current_rows(spark, path, keys, first.schema)

@@ -23,6 +23,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a finished folder to its place, which must be free."""
+    fs, p = _fs(spark, target)
+    fs.mkdirs(p.getParent())
+    if fs.exists(p) or not fs.rename(spark._jvm.org.apache.hadoop.fs.Path(source), p):
+        raise FileExistsError(f"can't move {source} to {target}")
+
+
 def sub_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly in ``path`` (none if it doesn't exist)."""
     fs, p = _fs(spark, path)
@@ -45,37 +58,3 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     if not is_complete(spark, path):
         raise FileNotFoundError(f"no complete table at {path}")
     return spark.read.parquet(path)
-
-
-class VersionedTable:
-    """A Parquet table kept as numbered snapshots ``<path>/version=N``.
-
-    A merge reads the current snapshot and writes the next one, so a table is
-    never overwritten while it is being read, and a snapshot that stopped
-    midway (no ``_SUCCESS``) is ignored by readers.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
-
-    def _versions(self) -> list[int]:
-        fs, p = _fs(self.spark, self.path)
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("version=") and is_complete(self.spark, st.getPath().toString()):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
-
-    def current(self) -> DataFrame | None:
-        v = self._versions()
-        return read_table(self.spark, os.path.join(self.path, f"version={v[-1]:06d}")) if v else None
-
-    def commit(self, df: DataFrame) -> DataFrame:
-        v = self._versions()
-        nxt = (v[-1] + 1) if v else 1
-        target = os.path.join(self.path, f"version={nxt:06d}")
-        write_table(df, target)
-        return read_table(self.spark, target)
