@@ -126,15 +126,23 @@ class ByteNetwork:
 
 
 def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> ByteNetwork:
-    """Learn from ``text`` and ``lang``: one window each of up to ``per_language`` texts of a language.
+    """Learn from ``text`` and ``lang``: one window each of up to ``per_language`` distinct texts of a language.
 
-    The texts are chosen by a hash of the text; rows without text or lang are left out.
+    The texts with the smallest hashes are chosen. The number of distinct texts tells
+    how small these hashes are, so that few other rows are gathered, and copies of a
+    text count once. Rows without text or lang are left out.
     """
     drawn = F.xxhash64("text")
     begin = F.pmod(drawn, F.greatest(F.lit(1), F.length("text") - WINDOW)).cast("int") + 1
-    sample = (labelled.where("lang is not null and text <> ''")
-              .select("lang", drawn.alias("drawn"), F.col("text").substr(begin, F.lit(WINDOW)).alias("text"))
-              .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("drawn", "text")))
+    rows = (labelled.where("lang is not null and text <> ''")
+            .select("lang", drawn.alias("drawn"), F.col("text").substr(begin, F.lit(WINDOW)).alias("text")))
+    # The estimate is off by a few percent, the count below a limit by a few square roots.
+    wanted = 1.3 * per_language + 100
+    share = F.lit(wanted) / F.greatest(F.approx_count_distinct("drawn", 0.02), F.lit(1))
+    limits = rows.groupBy("lang").agg((F.least(share, F.lit(1.0)) * 2.0**64 - 2.0**63).alias("limit"))
+    sample = (rows.join(limits, "lang").where(F.col("drawn") <= F.col("limit"))
+              .groupBy("lang", "drawn").agg(F.min("text").alias("text"))
+              .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("drawn")))
               .where(F.col("place") <= per_language).select("lang", "text").toArrow())
     langs = sample.column("lang").to_pylist()
     languages = sorted(set(langs))

@@ -36,12 +36,18 @@ NOTICES = {
     "licensed under the gnu lesser general public license": "lgpl",
     "subject to the terms of the mozilla public license": "mpl",
     "licensed under a creative commons attribution license": "cc-by",
+    "licensed under cc by": "cc-by",
     "licensed under cc by nc": "cc-by-nc",
+    "licensed under cc by nd": "cc-by-nd",
     "licensed under cc by sa": "cc-by-sa",
+    "licensed under cc by nc nd": "cc-by-nc-nd",
+    "licensed under cc by nc sa": "cc-by-nc-sa",
     "dedicated to the public domain": "public-domain",
     "no part of this publication may be reproduced": "reserved",
 }
-#: One edit is allowed for this many letters of a notice.
+#: Words that tell licences apart, as numbers do: at the end of a notice they must stand as written, and no other may follow.
+TELLING = {"by", "nc", "nd", "sa"}
+#: One edit is allowed for this many letters of a notice before such words.
 LETTERS_PER_EDIT = 12
 #: Shorter words and parts of words are too common to serve as seeds; a notice allows fewer edits than it has seeds.
 SEED_LETTERS = 5
@@ -56,14 +62,20 @@ class Notice:
 
     def __init__(self, words: str, label: str):
         self.label, self.letters = label, len(words)
-        seeds = sorted((w for w in words.split() if len(w) >= SEED_LETTERS), key=len, reverse=True)
-        wanted = len(words) // LETTERS_PER_EDIT
+        loose = words.split()
+        while loose[-1] in TELLING or loose[-1].isdigit():
+            loose.pop()
+        exact = words.split()[len(loose):]
+        seeds = sorted((w for w in loose if len(w) >= SEED_LETTERS), key=len, reverse=True)
+        wanted = len(" ".join(loose)) // LETTERS_PER_EDIT
         while len(seeds) <= wanted and seeds and len(seeds[0]) >= 2 * SEED_LETTERS:
             word, half = seeds[0], len(seeds[0]) // 2
             seeds = sorted([*seeds[1:], word[:half], word[half:]], key=len, reverse=True)
         self.edits = min(wanted, len(seeds) - 1)
         self.seeds = seeds[:self.edits + 1]
-        pattern = f"(?:{words.replace(' ', ' +')}){{e<={self.edits}}}"
+        pattern = f"(?:{' +'.join(loose)}){{e<={self.edits}}}"
+        if exact:
+            pattern += f" +{' +'.join(exact)}(?![0-9a-z\\x80-\\xff])(?! +(?:{'|'.join(sorted(TELLING))})(?![0-9a-z\\x80-\\xff]))"
         self.pattern, self.best = regex.compile(pattern.encode()), regex.compile(f"(?b){pattern}".encode())
 
     def search(self, text: bytes, places: list[int]) -> Iterator[tuple[int, int, int]]:

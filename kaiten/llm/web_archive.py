@@ -32,6 +32,8 @@ ARCHIVE_BYTES = 64 << 20
 LINES_PER_BLOCK = 2000
 #: The directory has no more entries than this; with more captures, blocks grow instead.
 MOST_BLOCKS = 100_000
+#: One task reads back about so many bytes of records.
+BYTES_PER_TASK = 8 << 20
 
 CAPTURE = "url_key string, page_id long, archive string, start long, bytes long"
 RECORD = ("page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary")
@@ -207,9 +209,11 @@ def read_records(places: DataFrame, folder: str, payloads: bool = True) -> DataF
         if source is not None:
             source.close()
 
-    # Neighbouring ranges are read by one task, in order.
-    near = (F.col("start") / (4 << 20)).cast("long")
-    return places.repartition("archive", near).sortWithinPartitions("archive", "start").mapInArrow(run, RECORD)
+    # Neighbouring ranges are read by one task, in order; the bytes of the records, not of their places, say by how many tasks.
+    places = stored(places, "places")
+    tasks = (places.agg(F.sum("bytes")).first()[0] or 0) // BYTES_PER_TASK + 1
+    near = (F.col("start") / (1 << 20)).cast("long")
+    return places.repartition(tasks, "archive", near).sortWithinPartitions("archive", "start").mapInArrow(run, RECORD)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

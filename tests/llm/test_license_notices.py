@@ -1,3 +1,4 @@
+import random
 import re
 
 from kaiten.llm.license_notices import LETTERS_PER_EDIT, NOTICES, PHRASES, Notice, document_licenses, find_licenses
@@ -39,6 +40,42 @@ def test_notices_with_edits(spark, prose):
             assert 0 < n.edits and r.text[n.start:n.end].strip() in r.notice
 
 
+def distance(words, text):
+    """The fewest edits between the words and any part of the text."""
+    row = [0] * (len(text) + 1)
+    for i, c in enumerate(words, 1):
+        last, row[0] = row[0], i
+        for j, d in enumerate(text, 1):
+            last, row[j] = row[j], min(last + (c != d), row[j] + 1, row[j - 1] + 1)
+    return min(row)
+
+
+def test_edits_match_brute_force(spark, prose):
+    """Made-up notices with random wrong, missing and added letters."""
+    rng, docs = random.Random(8), []
+    loose = {w: label for w, label in NOTICES.items() if not w.endswith((" 0", " by", " nc", " nd", " sa"))}
+    for words in loose:
+        for edits in range(len(words) // LETTERS_PER_EDIT + 3):
+            for _ in range(4):
+                text = list(words)
+                for _ in range(edits):
+                    text[rng.randrange(len(text))] = rng.choice(("", "x", "e", "qz"))
+                docs.append(f"{prose(edits, 8)} {''.join(text)} {prose(7, 8)}")
+    got = {r.text: set(r.labels) for r in find_licenses(spark.createDataFrame([(d,) for d in docs], "text string"), ["text"]).collect()}
+    for text in docs:
+        one = re.sub(" +", " ", text)
+        phrases = set(base(text)[4])
+        assert got[text] == phrases | {label for w, label in loose.items() if distance(w, one) <= len(w) // LETTERS_PER_EDIT}, text
+
+
+def test_words_that_tell_licences_apart_are_exact(spark):
+    texts = {"Licensed under CC BY-ND 4.0": "cc-by,cc-by-nd", "Licenced under CC-BY-NC-SA": "cc-by,cc-by-nc-sa", "licensed under cc by": "cc-by",
+             "licensed under cc by ncx": "cc-by", "Licensed under CC BY NC": "cc-by,cc-by-nc", "Licensed under the Apache License, Version 1.1": "",
+             "Licensed under the Apache Licence, Version 2.0.": "apache-2.0", "licensed under the apache license version 2 05": ""}
+    frame = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: ",".join(r.labels) for r in find_licenses(frame, ["text"]).collect()} == texts
+
+
 def test_every_place_of_a_notice_is_found():
     # Made-up text, misspelled on purpose.
     text = b"released under tha mit license released under the mit license  relesed under the  mit licence"
@@ -50,7 +87,8 @@ def test_every_place_of_a_notice_is_found():
 def test_every_notice_has_more_seeds_than_edits():
     for words, label in NOTICES.items():
         notice = Notice(words, label)
-        assert len(notice.seeds) == notice.edits + 1 == len(words) // LETTERS_PER_EDIT + 1
+        loose = re.sub("( by| nc| nd| sa| [0-9])+$", "", words)
+        assert len(notice.seeds) == notice.edits + 1 == len(loose) // LETTERS_PER_EDIT + 1
         assert list(notice.search(words.encode(), [0]))[0] == (0, len(words), 0)
 
 
