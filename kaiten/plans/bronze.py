@@ -25,6 +25,18 @@ from kaiten.schemas import DEFAULT_NULL_TOKENS, DIGIT_LIMITS, JSON_COLUMNS, TEXT
 REASON = "_reject_reason"
 
 
+def json_value(rows: DataFrame, text: Column) -> Column:
+    """The text as a VARIANT value; NULL unless it is one whole valid JSON value.
+
+    A repeated key is valid, and its last value counts; the session is told so here.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops after the first value; text behind it breaks a list or an object around it.
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull() & F.try_parse_json(
+        F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(alone, F.try_parse_json(text))
+
+
 def tag_rows(raw: DataFrame, table: str, tokens: tuple[str, ...] = DEFAULT_NULL_TOKENS,
              prior_reason: Column | None = None, parse_json: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """The export with load rules applied and a ``_reject_reason`` column (NULL = loads).
@@ -33,8 +45,6 @@ def tag_rows(raw: DataFrame, table: str, tokens: tuple[str, ...] = DEFAULT_NULL_
     With ``parse_json=False`` JSON columns are validated but kept as text. Columns in
     ``keep`` are passed on as they are.
     """
-    # A repeated key is valid JSON; its last value counts.
-    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     schema = schema_of(table)
     json_cols = set(JSON_COLUMNS.get(table, ()))
     text_limits = TEXT_LIMITS.get(table, {})
@@ -46,10 +56,7 @@ def tag_rows(raw: DataFrame, table: str, tokens: tuple[str, ...] = DEFAULT_NULL_
         if isinstance(f.dataType, T.StringType):
             c = null_tokens(c, tokens)
         if f.name in json_cols:
-            # The parser stops after the first value; text behind it breaks a list or an object around it.
-            alone = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))).isNotNull() & F.try_parse_json(
-                F.concat(F.lit('{"v":'), c, F.lit("}"))).isNotNull()
-            parsed = F.when(alone, F.try_parse_json(c))
+            parsed = json_value(raw, c)
             checks.append(F.when(c.isNotNull() & parsed.isNull(), F.lit(f"invalid_json:{f.name}")))
             c = parsed if parse_json else c
         elif f.name in text_limits:

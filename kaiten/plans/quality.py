@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kaiten.plans.bronze import REASON, rejected_rows
-from kaiten.schemas import JSON_COLUMNS, text_columns
+from kaiten.functions.columns import null_tokens
+from kaiten.plans.bronze import REASON, json_value, rejected_rows
+from kaiten.schemas import DEFAULT_NULL_TOKENS, JSON_COLUMNS, text_columns
 
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
@@ -73,20 +74,19 @@ def json_key_paths(docs: pd.Series) -> pd.Series:
 def json_key_profile(raw: Callable[[str], DataFrame], tables: Iterable[str]) -> DataFrame:
     """Which keys occur in the JSON columns and in how many rows.
 
-    Validity is Spark's own JSON parser (the same one the load uses); only the
-    key walk over the parsed, canonical text runs in an Arrow-batched helper.
-    Rows that parse to an object but have no keys count in ``rows_parsed``.
+    A value counts if the load would accept it and it is an object, also one without
+    keys. Values are grouped by their shape first, so keys are listed once for each of
+    the few shapes.
     """
     out = []
     for t in tables:
         for c in JSON_COLUMNS.get(t, ()):
-            x = F.col(c)
-            v = F.try_parse_json(F.when(~x.isin("", "null"), x))
-            parsed = raw(t).select(v.alias("v")).where(F.schema_of_variant("v").startswith("OBJECT"))
-            keys = parsed.select(F.explode_outer(F.array_distinct(json_key_paths(F.to_json("v")))).alias("k"))
-            counts = keys.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
-            n = parsed.agg(F.count(F.lit(1)).alias("rows_parsed"))
-            out.append(counts.where(F.col("k").isNotNull()).crossJoin(n).select(
+            rows = raw(t)
+            shape = F.schema_of_variant("v")
+            shapes = (rows.select(json_value(rows, null_tokens(c, DEFAULT_NULL_TOKENS)).alias("v")).where(shape.startswith("OBJECT"))
+                      .groupBy(shape.alias("shape")).agg(F.count("*").alias("n"), F.first(F.to_json("v")).alias("example")))
+            counts = shapes.select("n", F.explode(F.array_distinct(json_key_paths("example"))).alias("k")).groupBy("k").agg(F.sum("n").alias("n"))
+            out.append(counts.crossJoin(shapes.agg(F.sum("n").alias("rows_parsed"))).select(
                 F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.col("k").alias("json_key"),
                 F.col("n").cast("bigint").alias("rows_with_key"), "rows_parsed"))
     return _union(out)

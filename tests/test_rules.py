@@ -10,6 +10,7 @@ from kaiten.operators.dedupe import latest_per_key
 from kaiten.operators.intervals import explode_days
 from kaiten.plans import bronze as B
 from kaiten.plans import silver as S
+from kaiten.plans.quality import json_key_profile
 
 
 def test_phone_formats(spark):
@@ -89,3 +90,13 @@ def test_purchase_delivery_status(spark):
     assert out[("P1", "L1")] == (0, "on_time") and out[("P1", "L2")] == (2, "late")
     assert out[("P1", "L3")] == (5, "pending") and out[("P2", "L4")] == (None, "late")
     assert out[("P3", None)] == (5, "pending")
+
+
+def test_json_profile_counts_what_the_load_accepts(spark):
+    schema = B.schema_of("stores")
+    texts = ['{"a":1} xx', '{"a":1,"a":2}', '{"a":null,"b":{"c":[{"d":1}]}}', "{}", "[1]", "null", "", None, '{"a":', '{"a":"x"}', '{"a":1}']
+    rows = [tuple(t if c == "store_config" else None for c in schema.fieldNames()) for t in texts]
+    frame = spark.createDataFrame(rows, schema)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    got = {r.json_key: (r.rows_with_key, r.rows_parsed) for r in json_key_profile(lambda t: frame, ["stores"]).collect()}
+    assert got == {"a": (4, 5), "b": (1, 5), "b.c": (1, 5)}
