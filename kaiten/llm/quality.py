@@ -18,8 +18,9 @@ from kaiten.llm.stored import stored, table
 
 LEAST_WORDS = 50
 REPEAT_PERCENT = 50
-#: Groups of fewer texts are judged together with others of their language, then with all such texts.
-LEAST_GROUP = 100
+#: What a source's own figures weigh less than, in texts: those of its language are added as so many texts. Those of
+#: all texts are added to a language's in the same way, and to them a usual variance.
+PRIOR, USUAL_VARIANCE = 300, 0.05
 KEPT_SHARE, STEPS = 0.75, 3
 #: Squared distance (twenty deviations) beyond which a text is rejected, where half of a group lies within MEDIAN.
 LIMIT = 400.0
@@ -73,33 +74,62 @@ def _distance(centre: str = "m", scatter: str = "c") -> Column:
     return reduce(lambda a, b: a + b, (z * z for z in solved))
 
 
+def _levels(rows: DataFrame, *columns: str) -> DataFrame:
+    """Each row as a member of its source, of its language and of all texts (``peers``)."""
+    return rows.select(F.explode(F.array("own", "lang", F.lit(0))).alias("peers"), *columns)
+
+
 def _estimate(rows: DataFrame) -> DataFrame:
-    """Centre m0, m1, ... and scatter c00, c01, ... of each group."""
+    """Rows n, centre m0, m1, ... and scatter c00, c01, ... of each group."""
     p = range(len(VECTOR))
     return rows.groupBy("peers").agg(
-        *(F.avg(VECTOR[i]).alias(f"m{i}") for i in p),
+        F.count("*").alias("n"), *(F.avg(VECTOR[i]).alias(f"m{i}") for i in p),
         *(F.covar_pop(VECTOR[i], VECTOR[j]).alias(f"c{i}{j}") for i in p for j in p if i <= j))
 
 
-def outlier_distances(rows: DataFrame) -> DataFrame:
-    """Adds ``distance``, the squared robust distance of VECTOR within ``peers``.
+def _fit(rows: DataFrame) -> DataFrame:
+    """Centre and scatter of the KEPT_SHARE of each group that lies closest together.
 
     The fit starts from the rows nearest to the medians and takes STEPS rounds of
     fitting and choosing the nearest rows again. Only the few numbers of each
     group are written between rounds.
     """
-    middle = stored(rows.groupBy("peers").agg(*(F.median(v).alias(f"m{i}") for i, v in enumerate(VECTOR))), "medians")
-    apart = reduce(lambda a, b: a + b, (F.abs(F.col(v) - F.col(f"m{i}")) for i, v in enumerate(VECTOR)))
-    fit, distance = middle, apart
+    fit = stored(rows.groupBy("peers").agg(*(F.percentile_approx(v, 0.5, 10000).alias(f"m{i}") for i, v in enumerate(VECTOR))), "medians")
+    distance = reduce(lambda a, b: a + b, (F.abs(F.col(v) - F.col(f"m{i}")) for i, v in enumerate(VECTOR)))
     for _ in range(STEPS):
         placed = rows.join(fit, "peers").select("peers", *VECTOR, distance.alias("distance"))
         within = stored(placed.groupBy("peers").agg(F.percentile_approx("distance", KEPT_SHARE, 10000).alias("within")), "within")
         fit = stored(_estimate(placed.join(within, "peers").where("distance <= within")), "estimates")
         distance = _distance()
-    scale = stored(rows.join(fit, "peers").groupBy("peers").agg(
-        F.percentile_approx(distance, 0.5, 10000).alias("half")), "scales")
-    scaled = distance * MEDIAN / F.greatest("half", F.lit(1e-9))
-    return rows.join(fit.join(scale, "peers"), "peers").select(*rows.columns, scaled.alias("distance"))
+    return fit
+
+
+def _shrunk(groups: DataFrame, figures: DataFrame, usual: dict[str, Column]) -> DataFrame:
+    """The figures of each source, drawn towards those of its language, of all texts and the usual ones by PRIOR texts each."""
+    named = lambda level: figures.select(*(F.col(c).alias(f"{level}_{c}") for c in figures.columns))
+    joined = (groups.join(named("own"), F.col("own") == F.col("own_peers")).join(named("lang"), F.col("lang") == F.col("lang_peers"))
+              .join(named("all"), F.col("all_peers") == 0))
+
+    def blend(name: str) -> Column:
+        value = usual[name]
+        for level in ("all", "lang", "own"):
+            n = F.col(f"{level}_n")
+            value = (n * F.col(f"{level}_{name}") + PRIOR * value) / (n + PRIOR)
+        return value.alias(name)
+
+    return joined.select("own", *(blend(c) for c in usual))
+
+
+def outlier_distances(rows: DataFrame) -> DataFrame:
+    """Adds ``distance``, the squared robust distance of VECTOR within the row's source ``own`` and language ``lang``."""
+    groups, p = rows.select("own", "lang").distinct(), range(len(VECTOR))
+    usual = {f"m{i}": F.col(f"all_m{i}") for i in p}
+    usual |= {f"c{i}{j}": F.lit(USUAL_VARIANCE if i == j else 0.0) for i in p for j in p if i <= j}
+    placed = stored(rows.join(_shrunk(groups, _fit(_levels(rows, *VECTOR)), usual), "own")
+                    .select(*rows.columns, _distance().alias("raw")), "distances")
+    half = _levels(placed, "raw").groupBy("peers").agg(F.count("*").alias("n"), F.percentile_approx("raw", 0.5, 10000).alias("half"))
+    scale = _shrunk(groups, stored(half, "scales"), {"half": F.lit(MEDIAN)})
+    return placed.join(scale, "own").select(*rows.columns, (F.col("raw") * MEDIAN / F.greatest("half", F.lit(1e-9))).alias("distance"))
 
 
 def quality_verdicts(docs: DataFrame, id_column: str = "doc_id", groups: tuple[str, str] = ("lang", "source")) -> DataFrame:
@@ -108,11 +138,11 @@ def quality_verdicts(docs: DataFrame, id_column: str = "doc_id", groups: tuple[s
     docs: the id column, ``text`` and the two grouping columns; others are not
     read. Returns ``document`` (a key made of id and text), the id column, the
     statistics, ``base_failed`` (too few words, or too many in repeated windows),
-    ``distance`` (null where the limits decide or peers are too few) and ``kept``.
+    ``distance`` (null where the limits decide) and ``kept``.
 
     A null or empty text has no words and fails. Null languages and sources form
-    groups of their own. With fewer than LEAST_GROUP peers of any kind only the
-    fixed limits apply. Repeated rows get the same verdict.
+    groups of their own. The fewer texts a source has, the more its language counts,
+    at any size by the same formula. Repeated rows get the same verdict.
     """
     lang, source = groups
     stats = with_statistics(docs.select(F.xxhash64(id_column, "text").alias("document"), F.col(id_column).alias("id"), "text",
@@ -120,15 +150,8 @@ def quality_verdicts(docs: DataFrame, id_column: str = "doc_id", groups: tuple[s
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * REPEAT_PERCENT)
     stats = stored(stats.drop("text").withColumn("base_failed", failed), "statistics")
     passed = stats.where("not base_failed")
-    sizes = passed.groupBy("lang", "own").count()
-    level = F.when(F.col("count") >= LEAST_GROUP, F.col("own"))
-    sizes = sizes.select("lang", "own", "count", level.alias("peers"))
-    small = sizes.where("peers is null").groupBy("lang").agg(F.sum("count").alias("in_lang")).where(F.col("in_lang") >= LEAST_GROUP)
-    peers = stored(sizes.join(small, "lang", "left").select(
-        "own", F.coalesce("peers", F.when(F.col("in_lang").isNotNull(), F.col("lang")), F.lit(0)).alias("peers"), "count"), "peers")
-    enough = peers.groupBy("peers").agg(F.sum("count").alias("n")).where(F.col("n") >= LEAST_GROUP).select("peers")
-    vectors = passed.join(peers.join(enough, "peers", "left_semi").select("own", "peers"), "own").select(
-        "document", "peers", F.log("n_words").alias("length"), F.log(F.col("word_chars") / F.col("n_words")).alias("word_length"),
+    vectors = passed.select(
+        "document", "own", "lang", F.log("n_words").alias("length"), F.log(F.col("word_chars") / F.col("n_words")).alias("word_length"),
         F.log1p(100 * F.col("n_symbols") / F.col("n_words")).alias("symbols"),
         F.sqrt(F.col("n_repeat_words") / F.col("n_words")).alias("repeats"))
     far = outlier_distances(stored(vectors, "vectors")).select("document", "distance").dropDuplicates(["document"])

@@ -37,7 +37,7 @@ def test_distances_find_outliers_that_widen_the_plain_norm(spark):
     scatter = rng.normal(size=(4, 4))
     good, bad = rng.normal(size=(900, 4)) @ scatter, rng.normal(size=(100, 4)) * 0.1 + 30
     rows = [(int(i >= 900), *map(float, x)) for i, x in enumerate(np.concatenate([good, bad]))]
-    frame = spark.createDataFrame(rows, "bad int, " + ", ".join(f"{v} double" for v in VECTOR)).withColumn("peers", F.lit(1))
+    frame = spark.createDataFrame(rows, "bad int, " + ", ".join(f"{v} double" for v in VECTOR)).withColumns({"own": F.lit(1), "lang": F.lit(2)})
     out = outlier_distances(frame).groupBy("bad").agg(F.min("distance"), F.max("distance")).orderBy("bad").collect()
     assert out[0][2] < LIMIT < out[1][1]
 
