@@ -182,7 +182,8 @@ def ledger_incremental_merge(spark: SparkSession, ledger: DataFrame, path: str,
     # Undated rows arrive last; merging them again is a no-op.
     merge_ledger_batch(spark, path, ledger.where(d.isNull()), "undated")
     columns = S.fact_inventory_transactions(ledger, dt.datetime(1970, 1, 1)).select(*LEDGER_FACT_COLUMNS).schema
-    return spark.read.schema(columns).parquet(os.path.join(path, "rows"))
+    # The partition column comes along with any schema.
+    return spark.read.schema(columns).parquet(os.path.join(path, "rows")).select(*LEDGER_FACT_COLUMNS)
 
 
 # -- branch revenue refresh -------------------------------------------------------
