@@ -31,8 +31,10 @@ from kaiten.plans import recall as _recall
 from kaiten.plans import recipes as _rec
 from kaiten.plans import sales as _sales
 from kaiten.plans import sketches as _sk
+from kaiten.plans import warehouse_update as _update
 from kaiten.plans import waste as _waste
 from kaiten.schemas import EXPORTS as _EXPORTS
+from kaiten.schemas import OPTIONAL_EXPORT_SCHEMAS as _OPTIONAL
 from kaiten.plans.warehouse import Warehouse
 from kaiten.session import job_folder, run_folder
 from kaiten.sources import csv_landing as _csv
@@ -456,6 +458,26 @@ def refresh_rerun_after_stop(spark: SparkSession, source_dir: str, as_of: dt.dat
     return report
 
 
+def warehouse_incremental_refresh(spark: SparkSession, delivery_dir: str, as_of: dt.datetime) -> DataFrame:
+    """Bring the published warehouse up to date from a folder of newly delivered exports.
+
+    The folder holds new rows only, of any of the exports. ``as_of`` is the one of the
+    last full refresh. Returns the rows and the summed measure of every dataset. All
+    names change at once when the last dataset is written, so a run that stops before
+    can be started again, and a delivery that has been taken in already changes nothing.
+    """
+    names = _cat.published(spark)
+    if "gold.tot_rev_prf_view" not in names:
+        raise LookupError("no published warehouse to update; run warehouse_full_refresh first")
+    origin = names["gold.tot_rev_prf_view"]["origin"]
+    queries = {name: found["query"] for name, found in names.items()}
+    delivery = _export_state(spark, delivery_dir, (*_EXPORTS, *_OPTIONAL))
+    if delivery not in origin.split("+"):
+        queries = _update.WarehouseUpdate(spark, queries, delivery_dir, run_folder(spark, "warehouse-update"), as_of).run()
+        _cat.publish(spark, queries, f"{origin}+{delivery}")
+    return _update.dataset_totals(spark, queries)
+
+
 def published_warehouse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check that the published tables and reports agree, reading each by its name.
 
