@@ -473,8 +473,9 @@ def warehouse_incremental_refresh(spark: SparkSession, delivery_dir: str, as_of:
     queries = {name: found["query"] for name, found in names.items()}
     delivery = _export_state(spark, delivery_dir, (*_EXPORTS, *_OPTIONAL))
     if delivery not in origin.split("+"):
-        queries = _update.WarehouseUpdate(spark, queries, delivery_dir, run_folder(spark, "warehouse-update"), as_of).run()
-        _cat.publish(spark, queries, f"{origin}+{delivery}")
+        changed = _update.WarehouseUpdate(spark, queries, delivery_dir, run_folder(spark, "warehouse-update"), as_of).run()
+        _cat.publish(spark, changed, f"{origin}+{delivery}")
+        queries |= changed
     return _update.dataset_totals(spark, queries)
 
 

@@ -57,7 +57,7 @@ class WarehouseUpdate:
         self.before, self.queries = dict(queries), dict(queries)
 
     def run(self) -> dict[str, str]:
-        """Write the changes of all layers; returns the queries to publish."""
+        """Write the changes of all layers; returns the queries of the names that change."""
         self._bronze()
         self._calendar()
         for name, (export, key) in DIMENSIONS.items():
@@ -71,7 +71,7 @@ class WarehouseUpdate:
         self._expiry()
         stock = G.stock_level_metrics_view(*map(self._now, ("silver.dim_batches", "silver.dim_stores", "silver.dim_ingredients")))
         self.queries["gold.stock_level_metrics_view"] = stored_rows(self._write("gold.stock_level_metrics_view", stock))
-        return self.queries
+        return {name: query for name, query in self.queries.items() if self.before.get(name) != query}
 
     # -- datasets and their parts ---------------------------------------------------
     def _before(self, name: str) -> DataFrame:
