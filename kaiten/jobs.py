@@ -35,22 +35,24 @@ from kaiten.plans import warehouse_update as _update
 from kaiten.plans import waste as _waste
 from kaiten.schemas import EXPORTS as _EXPORTS
 from kaiten.schemas import OPTIONAL_EXPORT_SCHEMAS as _OPTIONAL
-from kaiten.plans.warehouse import Warehouse
+from kaiten.plans.warehouse import ReportWarehouse, Warehouse
 from kaiten.session import job_folder, run_folder
 from kaiten.sources import csv_landing as _csv
 from kaiten.plans import audit as _audit
 from kaiten.sources import catalogue as _cat
 from kaiten.sources.exports import export_state as _export_state
 from kaiten.sources.exports import landing_manifest as _manifest
+from kaiten.sources.tables import read_table as _read_table
+from kaiten.sources.tables import write_table as _write_table
 from kaiten.streaming import jobs as _stream
 
 
 def _wh(spark: SparkSession, source_dir: str, as_of: dt.datetime | None) -> Warehouse:
-    return Warehouse(spark, source_dir, as_of)
+    return ReportWarehouse(spark, source_dir, as_of)
 
 
 def _silver(spark: SparkSession, source_dir: str, as_of: dt.datetime | None, name: str) -> DataFrame:
-    return _cat.replace(_wh(spark, source_dir, as_of).silver(name), f"silver.{name}")
+    return _cat.replace(_wh(spark, source_dir, as_of).silver(name), f"silver.{name}", _export_state(spark, source_dir, _EXPORTS))
 
 
 def _published(report: DataFrame, name: str) -> DataFrame:
@@ -400,12 +402,13 @@ def sample_sales_lines(spark: SparkSession, source_dir: str, fraction: float = 0
 
 
 def frequent_product_pairs(spark: SparkSession, source_dir: str, min_support: float = 0.002) -> DataFrame:
-    return _bk.frequent_product_pairs(_wh(spark, source_dir, None).sales, min_support)
+    baskets, folder = _bk.baskets(_wh(spark, source_dir, None).sales), run_folder(spark, "baskets")
+    _write_table(baskets, folder)
+    return _bk.frequent_product_pairs(_read_table(spark, folder), min_support)
 
 
 def product_pair_recommendations(spark: SparkSession, source_dir: str, min_support: float = 0.002) -> DataFrame:
-    return _bk.product_pair_recommendations(_bk.frequent_product_pairs(_wh(spark, source_dir, None).sales,
-                                                                        min_support))
+    return _bk.product_pair_recommendations(frequent_product_pairs(spark, source_dir, min_support))
 
 
 # -- loads, refreshes and incremental maintenance ---------------------------------

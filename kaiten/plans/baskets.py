@@ -8,22 +8,28 @@ from pyspark.sql import functions as F
 from kaiten.operators.ranking import top_k
 
 
-def frequent_product_pairs(sales: DataFrame, min_support: float = 0.002) -> DataFrame:
+def baskets(sales: DataFrame) -> DataFrame:
+    """The distinct items of each sale, in text order."""
+    return sales.where(F.col("product_id").isNotNull()).groupBy("transaction_id").agg(
+        F.sort_array(F.collect_set("product_id")).alias("items"))
+
+
+def frequent_product_pairs(baskets: DataFrame, min_support: float = 0.002) -> DataFrame:
     """Item pairs in at least ``min_support`` of baskets, with support, confidence and lift.
 
     Apriori pruning: a frequent pair needs two frequent items, so baskets are
-    reduced to those before pairs are made.
+    reduced to those before pairs are made, each within its basket. ``baskets`` is
+    read three times and should be stored. There are at most (items per basket) /
+    ``min_support`` frequent items, so their list is small at any size.
     """
-    items = (sales.where(F.col("product_id").isNotNull()).select("transaction_id", "product_id")
-             .distinct())
-    n_baskets = items.select("transaction_id").distinct().agg(F.count(F.lit(1)).alias("_N"))
-    counts = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_cnt")).crossJoin(F.broadcast(n_baskets))
-    frequent = counts.where(F.col("_cnt") >= F.col("_N") * min_support).select("product_id", "_cnt", "_N")
-    kept = items.join(frequent.select("product_id"), "product_id", "left_semi")
-    a = kept.select("transaction_id", F.col("product_id").alias("product_a"))
-    b = kept.select("transaction_id", F.col("product_id").alias("product_b"))
-    pairs = a.join(b, "transaction_id").where(F.col("product_a") < F.col("product_b")).groupBy(
-        "product_a", "product_b").agg(F.count(F.lit(1)).alias("pair_baskets"))
+    n_baskets = baskets.agg(F.count("*").alias("_N"))
+    counts = baskets.select(F.explode("items").alias("product_id")).groupBy("product_id").agg(F.count("*").alias("_cnt"))
+    frequent = counts.crossJoin(F.broadcast(n_baskets)).where(F.col("_cnt") >= F.col("_N") * min_support)
+    known = frequent.agg(F.collect_list("product_id").alias("known"))
+    kept = baskets.crossJoin(F.broadcast(known)).select(F.array_intersect("items", "known").alias("items"))
+    firsts = kept.select("items", F.posexplode("items").alias("at", "product_a"))
+    pairs = firsts.select("product_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("product_b")).groupBy(
+        "product_a", "product_b").agg(F.count("*").alias("pair_baskets"))
     fa = frequent.select(F.col("product_id").alias("product_a"), F.col("_cnt").alias("_ca"), "_N")
     fb = frequent.select(F.col("product_id").alias("product_b"), F.col("_cnt").alias("_cb"))
     j = pairs.join(fa, "product_a").join(fb, "product_b").where(F.col("pair_baskets") >= F.col("_N") * min_support)

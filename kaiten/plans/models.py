@@ -91,16 +91,15 @@ def store_sales_clustering(sales: DataFrame, k: int = 4, seed: int = 7) -> DataF
 
 def batch_features(dim_batches: DataFrame, dim_ingredients: DataFrame, dim_stores: DataFrame,
                    movements: DataFrame) -> DataFrame:
-    """One row per batch: its features and whether any waste movement was booked against it."""
+    """One row per batch: its features and the day of the first waste movement booked against it, if any."""
     wasted = (movements.where(F.lower(F.col("transaction_type")) == "waste").where(F.col("batch_id").isNotNull())
-              .groupBy("batch_id").agg(F.lit(1.0).alias("label")))
+              .groupBy("batch_id").agg(F.min("transaction_date").alias("first_wasted")))
     ing = dim_ingredients.select("ingredient_id", "category", "shelf_life_days", "is_perishable")
     st = dim_stores.select("store_id", "waste_rate", "store_profile")
     b = dim_batches.join(ing, "ingredient_id", "left").join(st, "store_id", "left").join(wasted, "batch_id", "left")
     life = F.datediff("expiry_date", "received_date")
     return b.select(
-        "batch_id", "store_id", "ingredient_id", "received_date",
-        F.coalesce(F.col("label"), F.lit(0.0)).alias("label"),
+        "batch_id", "store_id", "ingredient_id", "received_date", "first_wasted",
         F.coalesce(F.col("category"), F.lit("unknown")).alias("category"),
         F.coalesce(F.col("store_profile"), F.lit("unknown")).alias("store_profile"),
         F.coalesce(life.cast("double"), F.lit(0.0)).alias("life_days"),
@@ -115,8 +114,10 @@ def batch_features(dim_batches: DataFrame, dim_ingredients: DataFrame, dim_store
 def waste_risk_classifier(features: DataFrame, model_path: str, split: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
     """Score batches by their risk of ending partly wasted.
 
-    A logistic regression is trained on batches received before ``split``
-    (stored under ``model_path``) and scores the batches received from then on.
+    A logistic regression is trained on batches received before ``split``, with the
+    waste booked by then, so nothing later is known to it. It is stored under
+    ``model_path`` and scores the batches received from then on; ``wasted`` says
+    whether they have been wasted since (1.0 or 0.0).
     """
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in ("category", "store_profile")]
     enc = OneHotEncoder(inputCols=["category_ix", "store_profile_ix"], outputCols=["category_v", "store_profile_v"],
@@ -125,7 +126,8 @@ def waste_risk_classifier(features: DataFrame, model_path: str, split: dt.date =
     asm = VectorAssembler(inputCols=num + ["category_v", "store_profile_v"], outputCol="raw")
     scale = StandardScaler(inputCol="raw", outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    train = features.where(F.col("received_date") < F.lit(split))
+    known = F.coalesce(F.col("first_wasted") < F.lit(split), F.lit(False))
+    train = features.where(F.col("received_date") < F.lit(split)).withColumn("label", known.cast("double"))
     model = Pipeline(stages=[*idx, enc, asm, scale, lr]).fit(train)
     model.write().overwrite().save(model_path)
     scored = model.transform(features.where(~(F.col("received_date") < F.lit(split))
@@ -133,4 +135,4 @@ def waste_risk_classifier(features: DataFrame, model_path: str, split: dt.date =
     from pyspark.ml.functions import vector_to_array
     return scored.select("batch_id", "store_id", "ingredient_id", "received_date",
                          vector_to_array("probability")[1].alias("waste_risk"),
-                         F.col("label").alias("wasted"))
+                         F.col("first_wasted").isNotNull().cast("double").alias("wasted"))

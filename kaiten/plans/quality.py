@@ -93,19 +93,22 @@ def json_key_profile(raw: Callable[[str], DataFrame], tables: Iterable[str]) ->
 
 
 def duplicate_rows_report(raw: Callable[[str], DataFrame], tables: Iterable[str]) -> DataFrame:
-    """Repeated whole rows and repeated or missing first-column keys per export."""
+    """Repeated whole rows and repeated or missing first-column keys per export.
+
+    Equal rows are counted first, and those counts are summed by key, so each export is scanned once.
+    """
     frames = []
     for t in tables:
         df = raw(t)
-        first = df.columns[0]
-        basic = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(first).isNull()).alias("first_null"))
-        distinct = df.groupBy(*df.columns).agg(F.lit(1).alias("_")).agg(F.count(F.lit(1)).alias("distinct_rows"))
-        keys = (df.where(F.col(first).isNotNull()).groupBy(first).agg(F.count(F.lit(1)).alias("_n"))
-                .agg(F.count(F.lit(1)).alias("first_distinct"), F.count_if(F.col("_n") > 1).alias("first_repeated")))
-        frames.append(basic.crossJoin(distinct).crossJoin(keys).select(
-            F.lit(t).alias("table_name"), "rows", "distinct_rows",
-            (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"), "first_null", "first_distinct",
-            "first_repeated"))
+        first = F.col(df.columns[0])
+        rows = df.groupBy(*df.columns).agg(F.count("*").alias("n"))
+        keys = rows.groupBy(first).agg(F.sum("n").alias("n"), F.count("*").alias("different"))
+        total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+        frames.append(keys.agg(
+            total("n").alias("rows"), total("different").alias("distinct_rows"), total(F.col("n") - F.col("different")).alias("repeated_rows"),
+            total(F.when(first.isNull(), F.col("n"))).alias("first_null"), F.count(first).alias("first_distinct"),
+            F.count_if(first.isNotNull() & (F.col("n") > 1)).alias("first_repeated"),
+        ).select(F.lit(t).alias("table_name"), "*"))
     return _union(frames)
 
 

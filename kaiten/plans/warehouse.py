@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from kaiten.plans import bronze as B
 from kaiten.plans import gold as G
 from kaiten.plans import silver as S
-from kaiten.schemas import DEFAULT_NULL_TOKENS, OPTIONAL_EXPORT_SCHEMAS
+from kaiten.schemas import DEFAULT_NULL_TOKENS, EXPORTS, OPTIONAL_EXPORT_SCHEMAS
 from kaiten.session import resolve_as_of
-from kaiten.sources.exports import has_export, read_export
+from kaiten.sources.catalogue import read
+from kaiten.sources.exports import export_state, has_export, read_export
 
 
 class Warehouse:
@@ -157,3 +158,16 @@ class Warehouse:
         if name == "stock_level_metrics_view":
             return self.stock_levels
         raise KeyError(name)
+
+
+class ReportWarehouse(Warehouse):
+    """A warehouse for reports: sales come from the published fact while it matches the exports.
+
+    That saves each report the join of all sale headers and lines. If the exports have
+    changed since, or nobody has published the fact, sales are built from the exports.
+    """
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        stored = read(self.spark, "silver.fact_sales_transactions", export_state(self.spark, self.source_dir, EXPORTS))
+        return super().sales if stored is None else stored.drop("processed_at", "dw_date")

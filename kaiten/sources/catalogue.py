@@ -61,10 +61,10 @@ def published(spark: SparkSession) -> dict[str, Row]:
     return {r["name"]: r["newest"] for r in newest.collect()}
 
 
-def read(spark: SparkSession, name: str) -> DataFrame | None:
-    """The rows that the name stands for now; None if nobody published it."""
+def read(spark: SparkSession, name: str, origin: str | None = None) -> DataFrame | None:
+    """The rows that the name stands for now; None if nobody published it, or not from the ``origin`` asked for."""
     found = published(spark).get(name)
-    return None if found is None else spark.sql(found["query"])
+    return None if found is None or origin not in (None, found["origin"]) else spark.sql(found["query"])
 
 
 def replace(df: DataFrame, name: str, origin: str = "") -> DataFrame:
