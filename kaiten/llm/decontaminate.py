@@ -13,6 +13,7 @@ of all positions to sort.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -115,15 +116,6 @@ def _longest(hits: np.ndarray, windows: Windows) -> int:
     return int((np.diff(np.append(begin, len(hits))) - 1 + hits[begin, 3]).max())
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The benchmark in parts of about ``block_bytes`` (one longer item stands alone)."""
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = -(-size // block_bytes)
-    for part in range(parts):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
-
-
 def find_benchmark_windows(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                            keep: list[str] | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Where documents repeat benchmark items word for word.
@@ -136,22 +128,38 @@ def find_benchmark_windows(docs: DataFrame, benchmark: DataFrame, window: int =
 
     A null or empty text has no words and no hits; repeated rows are judged
     alike; an empty benchmark finds nothing. Columns of docs that are named like
-    a result are replaced by it. The benchmark is sent to the tasks in blocks of
-    bounded size, with one pass over docs for each.
+    a result are replaced by it.
+
+    The benchmark is sent to the tasks in blocks of about ``block_bytes`` (one longer
+    item stands alone), one at a time. All passes but the last read the texts alone and
+    write only what they find, by the digest of the text; the last one adds it.
     """
+    share = docs.sparkSession.sparkContext.broadcast
     added = T._parse_datatype_string(FOUND)
     kept = [c for c in (docs.columns if keep is None else keep) if c not in added.names]
-    blank = docs.withColumns({f.name: F.lit(None).cast(f.dataType) for f in added})
-    empty = pa.table({"item_id": pa.array([], pa.string()), "text": pa.array([], pa.string())})
-    blocks = [docs.sparkSession.sparkContext.broadcast(Windows(b, window)) for b in _blocks(benchmark, block_bytes)]
-    blocks = blocks or [docs.sparkSession.sparkContext.broadcast(Windows(empty, window))]
-    for k, block in enumerate(blocks):
-        last = k == len(blocks) - 1
-        columns = kept if last else [*dict.fromkeys([*kept, "text"])]
-        schema = T.StructType([docs.schema[c] for c in columns] + added.fields)
-        blank = blank.select(*dict.fromkeys([*columns, "text", *added.names])).mapInArrow(_pass(block, columns), schema)
-        blank = blank if last else stored(blank, "benchmark-windows")
-    return blank
+    none = [F.lit(None).cast(f.dataType).alias(f.name) for f in added]
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
+    parts = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes))
+    block = lambda part: share(Windows(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow(), window))
+    digest = F.sha2(F.col("text").cast("binary"), 256).alias("digest")
+
+    earlier = []
+    for part in range(parts - 1):
+        windows = block(part)
+        found = docs.select("text", *none).mapInArrow(_pass(windows, ["text"]), T.StructType([docs.schema["text"], *added]))
+        found = found.where(F.size("hit_spans") > 0).select(digest, "hit_spans", "item_ids", "longest_match")
+        earlier.append(stored(found.dropDuplicates(["digest"]), "benchmark-windows"))
+        windows.destroy()
+    columns = [*dict.fromkeys([*kept, "text"])]
+    if earlier:
+        joined = lambda c: F.flatten(F.collect_list(c)).alias(c)
+        hits = reduce(DataFrame.unionByName, earlier).groupBy("digest").agg(
+            joined("hit_spans"), joined("item_ids"), F.max("longest_match").alias("longest_match"))
+        rows = docs.select(F.struct(*columns).alias("row"), digest).join(hits, "digest", "left").select(
+            *(F.col("row")[c].alias(c) for c in columns), none[0], *added.names[1:])
+    else:
+        rows = docs.select(*columns, *none)
+    return rows.mapInArrow(_pass(block(parts - 1), kept), T.StructType([docs.schema[c] for c in kept] + added.fields))
 
 
 def _pass(block, columns: list[str]):
@@ -159,7 +167,7 @@ def _pass(block, columns: list[str]):
         windows = block.value
         for batch in slices(batches, "text"):
             counts, hits = _search(batch.column("text"), windows)
-            spans = batch.column("hit_spans").to_pylist()
+            spans = [x and _merge(np.array([(s["start"], s["end"]) for s in x], np.int64)) for x in batch.column("hit_spans").to_pylist()]
             items = [set(x or ()) for x in batch.column("item_ids").to_pylist()]
             longest = [x or 0 for x in batch.column("longest_match").to_pylist()]
             hits = hits[np.argsort(hits[:, 0], kind="stable")]

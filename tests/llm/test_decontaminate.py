@@ -70,3 +70,13 @@ def test_query_columns(spark, sf0001):
     out = decontaminate.contaminated_documents(spark, sf0001)
     assert out.columns[:6] == ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated"]
     assert out.count() == spark.read.parquet(f"{sf0001}/documents.parquet").count()
+
+
+def test_blocks_of_the_benchmark_find_what_one_block_finds(spark, prose, odd_texts):
+    items, docs = cases(prose, odd_texts)
+    frame = spark.createDataFrame([(i, t, "kept") for i, t in docs * 3], "doc_id long, text string, digest string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    one, many = (find_benchmark_windows(frame, bench, block_bytes=n) for n in (1 << 20, 60))
+    assert one.schema == many.schema and {r.digest for r in many.collect()} == {"kept"}
+    shown = lambda out: sorted(str((r.doc_id, r.text, r.n_words, r.hit_spans, r.item_ids)) for r in out.collect())
+    assert shown(one) == shown(many)
