@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kaiten.functions.phones import phone_format
 from kaiten.operators.dedupe import latest_per_key
@@ -112,22 +113,28 @@ def sales_incremental_append(spark: SparkSession, headers: DataFrame, lines: Dat
     Each run covers the arrival days after the last completed run up to its
     end date and writes the new pairs into its own partition (replaced on
     replay, so nothing is added twice); then it records the end date as done.
-    A restart resumes after the last completed run.
+    A restart resumes after the last completed run. Headers and lines of all runs
+    still to do are joined once and laid out by run, so that each run reads its own
+    rows alone and a long backlog costs no more than its rows.
     """
     data, progress = os.path.join(path, "rows"), os.path.join(path, "progress")
     done = done_through(spark, progress)
-    for end in sorted(run_ends):
-        if done is not None and end <= done:
-            continue
-        rows = fact_rows_arriving(headers, lines, done, end).withColumn("run_through", F.lit(end))
+    todo = sorted({end for end in run_ends if done is None or end > done})
+    arriving = fact_rows_arriving(headers, lines, done, todo[-1] if todo else dt.date.max)
+    if done is None and not todo:
+        return spark.createDataFrame([], arriving.schema)
+    stored = T.StructType([*arriving.schema, T.StructField("run_through", T.DateType())])
+    if todo:
+        waiting = run_folder(spark, "sales_arrivals")
+        run = F.coalesce(*(F.when(F.col("arrival_date") <= F.lit(end), F.lit(end)) for end in todo))
+        write_table(arriving.withColumn("run_through", run), waiting, ["run_through"])
+    for end in todo:
+        rows = spark.read.schema(stored).parquet(waiting).where(F.col("run_through") == F.lit(end))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_through").parquet(data))
         record_done(spark, progress, end)
-        done = end
-    if done is None:
-        return spark.createDataFrame([], fact_rows_arriving(headers, lines, None, dt.date.max).schema)
     # Partition-wise overwrites leave no job marker; the progress table says what is complete.
-    return spark.read.parquet(data).drop("run_through")
+    return spark.read.schema(stored).parquet(data).drop("run_through")
 
 
 def month_ends(first: dt.date, last: dt.date, months: int = 3) -> list[dt.date]:

@@ -79,6 +79,40 @@ class Stopped(Exception):
     pass
 
 
+def test_a_backlog_of_sales_runs_is_joined_once_also_after_a_stop(spark, monkeypatch):
+    day = lambda month: dt.datetime(2024, month, 10)
+    # Made-up sales: (id, month of arrival); some lines come months after or before their header, and some rows repeat.
+    heads = [("a", 1), ("b", 2), ("b", 2), ("c", 3), ("d", 6), ("e", 4), (None, 1), ("f", None)]
+    items = [("a", "p", 1), ("a", "q", 5), ("b", "p", 3), ("b", "p", 3), ("c", "r", 1), ("d", "p", 6), ("x", "p", 2), (None, "p", 1), ("f", "p", 1)]
+
+    def bronze(table, made):
+        base = dict.fromkeys(schema_of(table).fieldNames())
+        return B.bronze_form(spark.createDataFrame([tuple((base | m).values()) for m in made], schema_of(table)), table)
+
+    headers = bronze("pos_transactions", [dict(transaction_id=t, created_at=m and day(m)) for t, m in heads])
+    lines = bronze("pos_transaction_lines", [dict(transaction_id=t, product_id=p, created_at=day(m)) for t, p, m in items])
+    want = lambda last: sorted((t, p, day(max(m, n)).date()) for t, m in heads for i, p, n in items if t == i and t and m and max(m, n) <= last)
+    ends, path = [dt.date(2024, m, 28) for m in range(1, 7)], run_folder(spark, "test-sales")
+    joins, join, record = [], incremental.fact_rows_arriving, incremental.record_done
+
+    def stopping(spark, progress, end):
+        if end == ends[2]:
+            raise Stopped
+        record(spark, progress, end)
+
+    append = lambda through: sorted((r.transaction_id, r.product_id, r.arrival_date) for r in incremental.sales_incremental_append(
+        spark, headers, lines, path, through).collect())
+    monkeypatch.setattr(incremental, "fact_rows_arriving", lambda *a: joins.append(a[2:]) or join(*a))
+    monkeypatch.setattr(incremental, "record_done", stopping)
+    with pytest.raises(Stopped):
+        append(ends[:5])
+    monkeypatch.setattr(incremental, "record_done", record)
+    assert append(ends[:5]) == want(5) != [] and joins == [(None, ends[4]), (ends[1], ends[4])]
+    assert append(ends) == want(6) != want(5) and joins[2:] == [(ends[4], ends[5])]
+    alone = incremental.sales_incremental_append(spark, headers, lines.limit(0), run_folder(spark, "test-sales"), ends)
+    assert alone.count() == 0
+
+
 def test_two_files_make_one_table_also_after_a_stop(spark, tmp_path, monkeypatch):
     schema = schema_of("suppliers")
     base = dict.fromkeys(schema.fieldNames())
