@@ -19,14 +19,15 @@ def frequent_product_pairs(baskets: DataFrame, min_support: float = 0.002) -> Da
 
     Apriori pruning: a frequent pair needs two frequent items, so baskets are
     reduced to those before pairs are made, each within its basket. ``baskets`` is
-    read three times and should be stored. There are at most (items per basket) /
-    ``min_support`` frequent items, so their list is small at any size.
+    read several times and should be stored. There are at most (items per basket) /
+    ``min_support`` frequent items, so their list is small at any size. It is fetched
+    first, so that an item is looked up in one set instead of a list built anew for each basket.
     """
     n_baskets = baskets.agg(F.count("*").alias("_N"))
     counts = baskets.select(F.explode("items").alias("product_id")).groupBy("product_id").agg(F.count("*").alias("_cnt"))
     frequent = counts.crossJoin(F.broadcast(n_baskets)).where(F.col("_cnt") >= F.col("_N") * min_support)
-    known = frequent.agg(F.collect_list("product_id").alias("known"))
-    kept = baskets.crossJoin(F.broadcast(known)).select(F.array_intersect("items", "known").alias("items"))
+    known = [r["product_id"] for r in frequent.select("product_id").collect()]
+    kept = baskets.select(F.filter("items", lambda item: item.isin(known)).alias("items"))
     firsts = kept.select("items", F.posexplode("items").alias("at", "product_a"))
     pairs = firsts.select("product_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("product_b")).groupBy(
         "product_a", "product_b").agg(F.count("*").alias("pair_baskets"))

@@ -46,6 +46,13 @@ def test_pairs_match_brute_force(spark):
     assert baskets.frequent_product_pairs(baskets.baskets(frame.limit(0))).count() == 0
 
 
+def test_items_of_baskets_are_looked_up_in_one_set(spark):
+    rows = [(str(t), f"p{i}") for t in range(30) for i in range(20)] + [("0", "rare")]
+    pairs = baskets.frequent_product_pairs(baskets.baskets(spark.createDataFrame(rows, "transaction_id string, product_id string")), 0.1)
+    assert "INSET" in plan(pairs) and "array_intersect" not in plan(pairs)
+    assert pairs.count() == 190 and pairs.where("product_b = 'rare'").count() == 0
+
+
 def test_repeated_rows_and_keys_are_counted(spark):
     rows = [("a", 1), ("a", 1), ("a", 2), ("b", None), (None, 1), (None, 1), (None, None), ("c", 3)]
     tables = {"some": spark.createDataFrame(rows, "k string, v int"), "none": spark.createDataFrame([], "k string, v int")}
