@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kaiten.operators.ranking import top_k
@@ -44,9 +44,12 @@ def frequent_product_pairs(baskets: DataFrame, min_support: float = 0.002) -> Da
 
 def product_pair_recommendations(pairs: DataFrame, k: int = 3) -> DataFrame:
     """For each item, the k partners most often in the same sale (by confidence, then lift)."""
-    directed = pairs.select(F.col("product_a").alias("product_id"), F.col("product_b").alias("partner_id"),
-                            F.col("confidence_ab").alias("confidence"), "lift").unionByName(
-        pairs.select(F.col("product_b").alias("product_id"), F.col("product_a").alias("partner_id"),
-                     F.col("confidence_ba").alias("confidence"), "lift"))
+    def towards(item: str, partner: str, confidence: str) -> Column:
+        return F.struct(F.col(item).alias("product_id"), F.col(partner).alias("partner_id"),
+                        F.col(confidence).alias("confidence"), "lift")
+
+    # Both directions come from one row, so the pairs are made once.
+    directed = pairs.select(F.inline(F.array(towards("product_a", "product_b", "confidence_ab"),
+                                             towards("product_b", "product_a", "confidence_ba"))))
     ranked = top_k(directed, ["product_id"], [F.desc("confidence"), F.desc("lift"), F.asc("partner_id")], k)
     return ranked.select("product_id", F.col("rank").cast("int"), "partner_id", "confidence", "lift")

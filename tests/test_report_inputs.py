@@ -53,6 +53,19 @@ def test_items_of_baskets_are_looked_up_in_one_set(spark):
     assert pairs.count() == 190 and pairs.where("product_b = 'rare'").count() == 0
 
 
+def test_partners_are_ranked_from_one_reading_of_the_pairs(spark):
+    made = [("a", "b", 0.5, 0.9, 2.0), ("a", "c", 0.5, 0.2, 3.0), ("a", "d", 0.5, 0.1, 2.0), ("a", "e", 0.4, 0.3, 9.0), ("b", "c", 0.9, 0.2, 1.0)]
+    pairs = spark.createDataFrame(made, "product_a string, product_b string, confidence_ab double, confidence_ba double, lift double")
+    best = baskets.product_pair_recommendations(pairs)
+    directed = [(a, b, ab, lift) for a, b, ab, _, lift in made] + [(b, a, ba, lift) for a, b, _, ba, lift in made]
+    want = []
+    for item in "abcde":
+        ranked = sorted((-c, -lift, partner) for i, partner, c, lift in directed if i == item)[:3]
+        want += [(item, rank, partner, -c, -lift) for rank, (c, lift, partner) in enumerate(ranked, 1)]
+    assert sorted(map(tuple, best.collect())) == want
+    assert "Union" not in plan(best)
+
+
 def test_repeated_rows_and_keys_are_counted(spark):
     rows = [("a", 1), ("a", 1), ("a", 2), ("b", None), (None, 1), (None, 1), (None, None), ("c", 3)]
     tables = {"some": spark.createDataFrame(rows, "k string, v int"), "none": spark.createDataFrame([], "k string, v int")}
